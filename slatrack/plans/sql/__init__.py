@@ -11,7 +11,7 @@ import os
 import re
 
 _HERE = os.path.dirname(__file__)
-COMMON = ("prepared_recorded",)
+COMMON = ("prepared_recorded", "prepared_computed")
 
 
 def _read(name: str) -> str:
@@ -26,8 +26,10 @@ def _strip_comments(sql: str) -> str:
 def query_sql(name: str) -> str:
     """Self-contained SQL of one query, with the common tables it reads inlined."""
     body = _strip_comments(_read(name))
-    ctes = [f"{c} AS (\n{_strip_comments(_read(c))}\n)" for c in COMMON
-            if re.search(rf"\b{c}\b", body)]
+    used = [c for c in COMMON if re.search(rf"\b{c}\b", body)]
+    if "prepared_computed" in used and "prepared_recorded" not in used:
+        used.insert(0, "prepared_recorded")
+    ctes = [f"{c} AS (\n{_strip_comments(_read(c))}\n)" for c in COMMON if c in used]
     if not ctes:
         return body
     head = ",\n".join(ctes)
