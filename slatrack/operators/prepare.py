@@ -88,7 +88,12 @@ def clean(raw: DataFrame) -> DataFrame:
     Adds order_no (stripped), sold_at, dispatched_at, delivered_at; keeps
     all landed columns, so later steps can still see the typed text.
     """
-    return (raw.where(kept(raw))
+    return parse_common(raw.where(kept(raw)))
+
+
+def parse_common(raw: DataFrame) -> DataFrame:
+    """Parse the shared fields of every landed row, without dropping any."""
+    return (raw
             .withColumns({
                 "order_text": F.col("order_no"),
                 "order_no": ustrip(F.col("order_no")),

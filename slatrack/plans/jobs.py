@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from slatrack.config import SlaParams
 from slatrack.functions.rounding import pct
 from slatrack.functions.text import row_key
-from slatrack.operators import findings, metrics, select
+from slatrack.operators import approx, audit, findings, lines, metrics, select
 from slatrack.operators.calendar import HolidayIndex
 from slatrack.operators.prepare import (
     COMPUTED_COLUMNS, clean, computed_fields, prepare_recorded, recorded_fields,
@@ -287,3 +287,54 @@ def recommend_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.dashboard_findings(prepared(spark, data_dir))
+
+
+# --- load audits -----------------------------------------------------------
+
+def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows that cleaning drops or cannot read, one row per reason."""
+    return audit.rejection_reasons(tables.shipment_rows(spark, data_dir))
+
+
+def quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-load quality after cleaning."""
+    return audit.quality_profile(tables.shipment_rows(spark, data_dir), core_keywords(spark, data_dir))
+
+
+def unmapped_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status and month texts that cleaning cannot map, with counts."""
+    p = prepared(spark, data_dir, extra=("month_text",))
+    return audit.unmapped_values(p)
+
+
+def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.late_rows_report(tables.shipment_rows(spark, data_dir))
+
+
+def duplicate_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.duplicate_rows_report(tables.shipment_rows(spark, data_dir))
+
+
+def city_sla_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.city_sla_zones(tables.shipment_rows(spark, data_dir),
+                                core_keywords(spark, data_dir), all_keywords(spark, data_dir))
+
+
+def upsert_shipment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current version of each shipment line over every landed load."""
+    return lines.current_lines(tables.shipment_rows(spark, data_dir))
+
+
+# --- sketches ----------------------------------------------------------------
+
+def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_counts(prepared(spark, data_dir))
+
+
+def approx_delivery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_delivery_quantiles(prepared(spark, data_dir))
+
+
+def approx_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 12 busiest city texts of the landed rows, with estimated counts."""
+    return approx.approx_top_values(tables.shipment_rows(spark, data_dir).select("city"), "city", 12)

@@ -11,7 +11,7 @@ import os
 import re
 
 _HERE = os.path.dirname(__file__)
-COMMON = ("prepared_recorded", "prepared_computed")
+COMMON = ("landed_parsed", "prepared_recorded", "prepared_computed")
 
 
 def _read(name: str) -> str:
