@@ -19,7 +19,8 @@ from slatrack.operators.calendar import HolidayIndex
 from slatrack.operators.prepare import (
     COMPUTED_COLUMNS, clean, computed_fields, prepare_recorded, recorded_fields,
 )
-from slatrack.sources import tables
+from slatrack.operators.prepare import parse_common
+from slatrack.sources import sheets, tables
 from slatrack.sources.tables import keyword_list
 
 # Selection used by the selection-versus-whole reports and indicators.
@@ -338,3 +339,26 @@ def approx_delivery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 12 busiest city texts of the landed rows, with estimated counts."""
     return approx.approx_top_values(tables.shipment_rows(spark, data_dir).select("city"), "city", 12)
+
+
+# --- workbooks -----------------------------------------------------------------
+
+def ingest_sheet_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw workbook rows turned into named sheet rows (texts unchanged)."""
+    return sheets.ingest_sheet_cells(tables.sheet_cells(spark, data_dir))
+
+
+def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sheets of each landed workbook with sizes, header cells and the data-sheet flag."""
+    return sheets.source_profile(tables.sheet_cells(spark, data_dir))
+
+
+def workbook_prepared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded-profile prepared rows built straight from raw workbook rows."""
+    rows = sheets.workbook_rows(tables.sheet_cells(spark, data_dir))
+    return recorded_fields(parse_common(rows), core_keywords(spark, data_dir))
+
+
+def workbook_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline indicators per uploaded workbook, end to end from raw rows."""
+    return metrics.kpis_by(workbook_prepared(spark, data_dir), "load_id", "file_path").orderBy("load_id")
