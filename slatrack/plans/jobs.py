@@ -20,6 +20,8 @@ from slatrack.operators.prepare import (
     COMPUTED_COLUMNS, clean, computed_fields, prepare_recorded, recorded_fields,
 )
 from slatrack.operators.prepare import parse_common
+from slatrack.plans import reports
+from slatrack.session import run_dir
 from slatrack.sources import sheets, tables
 from slatrack.sources.tables import keyword_list
 
@@ -362,3 +364,26 @@ def workbook_prepared(spark: SparkSession, data_dir: str) -> DataFrame:
 def workbook_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline indicators per uploaded workbook, end to end from raw rows."""
     return metrics.kpis_by(workbook_prepared(spark, data_dir), "load_id", "file_path").orderBy("load_id")
+
+
+# --- report sinks --------------------------------------------------------------
+
+def write_full_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the full report of the report selection; return its summary as written."""
+    paths = reports.write_full_report(prepared(spark, data_dir), report_selection(),
+                                      run_dir(spark, "full_report"))
+    return spark.read.parquet(paths["summary"])
+
+
+def write_comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the comparison report of the report selection; return its comparison table."""
+    paths = reports.write_comparison_report(prepared(spark, data_dir), report_selection(),
+                                            run_dir(spark, "comparison_report"))
+    return spark.read.parquet(paths["comparison"])
+
+
+def write_missed_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the missed-shipment extract; return the rows as written."""
+    path = reports.write_missed_extract(prepared(spark, data_dir), run_dir(spark, "missed_extract"),
+                                        EXTRACT_CITY, EXTRACT_AREA, EXTRACT_MIN_DEV)
+    return spark.read.parquet(path)
