@@ -24,12 +24,17 @@ def _strip_comments(sql: str) -> str:
 
 
 def query_sql(name: str) -> str:
-    """Self-contained SQL of one query, with the common tables it reads inlined.
+    """Self-contained SQL of one query file, with the common tables it reads inlined."""
+    return expand_sql(_read(name))
+
+
+def expand_sql(body: str) -> str:
+    """Inline the common tables a query reads.
 
     `{{name}}` in a query is replaced by the common query `name` itself, so a
     query can run the common logic over its own `shipment_rows` table.
     """
-    body = _strip_comments(_read(name))
+    body = _strip_comments(body)
     for c in COMMON:
         body = body.replace("{{" + c + "}}", _strip_comments(_read(c)))
     used = [c for c in COMMON if re.search(rf"\b{c}\b", body)]
