@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 
 from slatrack.functions.text import ustrip
 
-# d/M/yyyy or d-M-yyyy (one separator used twice), optional " H:mm:ss".
-DAY_FIRST_RE = r"^(\d{1,2})([/-])(\d{1,2})\2(\d{4})((?: \d{1,2}:\d{2}:\d{2})?)$"
-# yyyy-M-d, optional " H:mm:ss".
-ISO_RE = r"^\d{4}-\d{1,2}-\d{1,2}(?: \d{1,2}:\d{2}:\d{2})?$"
+# One pattern for every accepted layout: d/M/yyyy or d-M-yyyy (one separator
+# used twice) in groups 1-4, or yyyy-M-d in groups 5-7, then an optional
+# " H:mm:ss" in group 8. Any other text matches the last alternative.
+DATE_RE = (r"(?s)^(?:(\d{1,2})([/-])(\d{1,2})\2(\d{4})|(\d{4})-(\d{1,2})-(\d{1,2}))"
+           r"( \d{1,2}:\d{2}:\d{2})?$|^.*$")
+# Rewrites either layout to yyyy-M-d[ H:mm:ss]; unmatched groups are empty, so
+# other text becomes "--", which does not cast.
+DATE_TO_ISO = "$4$5-$3$6-$1$7$8"
 
 # Monday 1970-01-05, the origin of the weekday arithmetic below.
 EPOCH_MONDAY = "1970-01-05"
@@ -28,15 +32,23 @@ def parse_day_first(c: Column) -> Column:
     Accepted: dd/MM/yyyy, d/M/yyyy, dd-MM-yyyy, yyyy-MM-dd, each optionally
     followed by ' HH:mm:ss'. '31/02/2025' and 'sin fecha' give null.
     """
-    s = ustrip(c)
-    iso = (F.when(s.rlike(DAY_FIRST_RE), F.regexp_replace(s, DAY_FIRST_RE, "$4-$3-$1$5"))
-           .when(s.rlike(ISO_RE), s))
-    return iso.try_cast("timestamp_ntz")
+    return F.regexp_replace(ustrip(c), DATE_RE, DATE_TO_ISO).try_cast("timestamp_ntz")
+
+
+def _seconds_of_day(ts: Column) -> Column:
+    return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
 
 
 def calendar_days(start: Column, end: Column) -> Column:
-    """Whole 24-hour periods from start to end; negative or unknown is 0."""
-    return F.greatest(F.timestamp_diff("DAY", start, end), F.lit(0)).cast("int")
+    """Whole 24-hour periods from start to end; negative or unknown is 0.
+
+    Calendar days between the dates, less one when the end's time of day is
+    earlier than the start's: plain field arithmetic on wall-clock values,
+    with no time-zone conversion per row.
+    """
+    days = F.datediff(F.to_date(end), F.to_date(start)) - F.when(
+        _seconds_of_day(end) < _seconds_of_day(start), 1).otherwise(0)
+    return F.coalesce(F.greatest(days, F.lit(0)), F.lit(0)).cast("int")
 
 
 def weekdays_before(d: Column) -> Column:

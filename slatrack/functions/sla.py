@@ -11,15 +11,17 @@ from slatrack import config as cfg
 from slatrack.functions.text import contains_any, fold_city, fold_text, ustrip
 
 
-def normalize_status(status: Column, delivered_at: Column) -> Column:
+def normalize_status(status: Column, delivered_at: Column, stripped: bool = False) -> Column:
     """Clean the typed service-level flag.
 
     Stripped 'CUMPLE'/'cumple' become 'Cumple', 'NO CUMPLE'/'no cumple'
     become 'No cumple', null and the spreadsheet error texts become 'PTE'.
     A blank flag on a delivered row means met; an undelivered row is always
-    pending. Other texts (such as 'No Cumple') are kept as typed.
+    pending. Other texts (such as 'No Cumple') are kept as typed. Pass
+    `stripped=True` with an already stripped column, so the strip is not
+    repeated in every branch.
     """
-    s = ustrip(status)
+    s = status if stripped else ustrip(status)
     mapped = (F.when(s.isin(*cfg.STATUS_TO_MET), F.lit(cfg.STATUS_MET))
               .when(s.isin(*cfg.STATUS_TO_MISSED), F.lit(cfg.STATUS_MISSED))
               .when(s.isNull() | s.isin(*cfg.STATUS_TO_PENDING), F.lit(cfg.STATUS_PENDING))

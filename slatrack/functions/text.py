@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 # White space as Python's str.strip() sees it: ASCII and Unicode separators,
 # including no-break spaces, which spreadsheets often carry.
-WS_CLASS = (
-    r"[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-)
-_STRIP_RE = f"^{WS_CLASS}+|{WS_CLASS}+$"
+WS_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+            + "".join(chr(c) for c in range(0x2000, 0x200B))
+            + "\u2028\u2029\u202f\u205f\u3000")
 
 # Accented vowels folded by the metro-zone city rule (ü is kept on purpose).
 ACCENTED = "áéíóú"
@@ -19,8 +17,11 @@ UNACCENTED = "aeiou"
 
 
 def ustrip(c: Column) -> Column:
-    """Strip leading and trailing white space, tabs and no-break spaces."""
-    return F.regexp_replace(c, _STRIP_RE, "")
+    """Strip leading and trailing white space, tabs and no-break spaces.
+
+    A character-set trim, not a regular expression: it is evaluated often.
+    """
+    return F.btrim(c, F.lit(WS_CHARS))
 
 
 def fold_city(c: Column) -> Column:

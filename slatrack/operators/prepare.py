@@ -64,8 +64,12 @@ def has_order(order_no: Column) -> Column:
 
 
 def kept(raw: DataFrame) -> Column:
-    """Rows that cleaning keeps: not all-empty, with an order number."""
-    return has_any_value() & has_order(F.col("order_no"))
+    """Rows that cleaning keeps: not all-empty, with an order number.
+
+    A row with an order number is never all-empty, so the order test alone
+    decides; the scan then reads only the columns a query uses.
+    """
+    return has_order(F.col("order_no"))
 
 
 def month_number(label: Column, sold_at: Column) -> Column:
@@ -112,6 +116,7 @@ def recorded_fields(cleaned: DataFrame, core_keywords: Sequence[str],
         "area_text": F.coalesce("area", "area_alt"),
         "amount_text": F.col("amount"),
         "cost_gap_text": F.col("cost_gap"),
+        "status_stripped": ustrip(F.col("status")),
     })
     df = df.withColumns({
         "month_no": month_number(F.col("month_text"), F.col("sold_at")),
@@ -121,7 +126,7 @@ def recorded_fields(cleaned: DataFrame, core_keywords: Sequence[str],
         "dispatch_days": calendar_days(F.col("sold_at"), F.col("dispatched_at")),
         "delivery_days": calendar_days(F.col("sold_at"), F.col("delivered_at")),
         "sla_days": city_sla_simple(F.col("city"), core_keywords, params.main_days, params.other_days),
-        "status": normalize_status(F.col("status_text"), F.col("delivered_at")),
+        "status": normalize_status(F.col("status_stripped"), F.col("delivered_at"), stripped=True),
     })
     return df.withColumns({
         "delivery_dev": F.greatest(F.col("delivery_days") - F.col("sla_days"), F.lit(0)),
