@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def approx_distinct_counts(prepared: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_counts(prepared: DataFrame, rsd: float = 0.015) -> DataFrame:
     """Estimated distinct customers, cities and orders per sale month (HyperLogLog++).
 
-    `rsd` is the relative standard deviation; 0.01 keeps every estimate well
-    inside 5% of the exact count.
+    `rsd` is the relative standard deviation: 0.015 gives 2^13 registers
+    (about 1.15% error), so 5% is more than four deviations for every row,
+    while each sketch stays a few kilobytes whatever the row count.
     """
     return (prepared.where(F.col("sold_at").isNotNull())
             .groupBy(F.trunc(F.to_date("sold_at"), "month").alias("month"))
