@@ -334,3 +334,34 @@ def value_bounds(prepared: DataFrame) -> DataFrame:
     dev = F.when(is_missed(), F.col("delivery_dev"))
     return prepared.agg(F.min("amount").alias("amount_min"), F.max("amount").alias("amount_max"),
                         F.min(dev).alias("dev_min"), F.max(dev).alias("dev_max"))
+
+
+def area_cause_matrix(prepared: DataFrame) -> DataFrame:
+    """Misses per (blamed area, cause), missing values as their own groups, with share of all misses.
+
+    Shows which root causes each area owns; the share total is a scalar
+    subquery over the same misses.
+    """
+    misses = prepared.where(is_missed())
+    total = misses.agg(F.count(F.lit(1))).scalar()
+    return (misses.groupBy("area", "cause").agg(F.count(F.lit(1)).alias("n"))
+            .withColumn("share", round_half_even(ratio_pct(F.col("n"), total), 1))
+            .orderBy(F.desc("n"), F.asc_nulls_last("area"), F.asc_nulls_last("cause")))
+
+
+def financial_by_carrier(prepared: DataFrame) -> DataFrame:
+    """Money indicators per carrier: value, mean value, absolute cost gaps and high-value rows.
+
+    High-value rows are those above 1.5 times the mean amount of the whole
+    table (a scalar subquery), as in `financial_kpis`.
+    """
+    mean_all = prepared.agg(
+        F.coalesce(F.sum("amount").cast("double") / F.count(F.lit(1)), F.lit(0.0))).scalar()
+    return (prepared.where(F.col("carrier").isNotNull()).groupBy("carrier")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("total_amount"),
+                 F.coalesce(F.sum(F.abs(F.col("cost_gap"))), F.lit(0)).cast("decimal(38,2)").alias("cost_gap_abs"),
+                 F.count_if(F.col("amount").cast("double") > F.lit(1.5) * mean_all).alias("high_value"))
+            .withColumn("mean_amount", F.col("total_amount").cast("double") / F.col("rows"))
+            .select("carrier", "rows", "total_amount", "mean_amount", "cost_gap_abs", "high_value")
+            .orderBy(F.desc("total_amount"), "carrier"))

@@ -167,6 +167,16 @@ def area_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.area_distribution(prepared(spark, data_dir))
 
 
+def area_cause_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misses per blamed area and root cause, with their share of all misses."""
+    return metrics.area_cause_matrix(prepared(spark, data_dir))
+
+
+def financial_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money indicators per carrier."""
+    return metrics.financial_by_carrier(prepared(spark, data_dir))
+
+
 def cause_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.cause_frequency(prepared(spark, data_dir))
 
