@@ -10,18 +10,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def approx_distinct_counts(prepared: DataFrame, rsd: float = 0.015) -> DataFrame:
-    """Estimated distinct customers, cities and orders per sale month (HyperLogLog++).
+def approx_distinct_counts(prepared: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct customers, cities and orders per sale month.
 
-    `rsd` is the relative standard deviation: 0.015 gives 2^13 registers
-    (about 1.15% error), so 5% is more than four deviations for every row,
-    while each sketch stays a few kilobytes whatever the row count.
+    One HyperLogLog sketch per group and column (Apache DataSketches, 2^lg_k
+    buckets; lg_k = 14 gives about 0.8% relative error, so 5% is over six
+    deviations). Sketches are compact binary buffers merged across tasks,
+    so the cost does not depend on how many distinct values there are.
     """
+    def estimate(column: str, name: str):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).cast("bigint").alias(name)
+
     return (prepared.where(F.col("sold_at").isNotNull())
             .groupBy(F.trunc(F.to_date("sold_at"), "month").alias("month"))
-            .agg(F.approx_count_distinct("customer", rsd).alias("customers"),
-                 F.approx_count_distinct("city", rsd).alias("cities"),
-                 F.approx_count_distinct("order_no", rsd).alias("orders"))
+            .agg(estimate("customer", "customers"), estimate("city", "cities"),
+                 estimate("order_no", "orders"))
             .orderBy("month"))
 
 

@@ -35,14 +35,16 @@ def unreadable_amount(text: Column) -> Column:
     return ~is_blank(text) & amount_number(text).isNull()
 
 
-def rejection_reasons(raw: DataFrame) -> DataFrame:
+def rejection_reasons(raw: DataFrame, non_empty: Column | None = None) -> DataFrame:
     """One row per (landed row, reason it is rejected or partly unreadable).
 
     'empty_row' and 'no_order' rows are dropped by cleaning; the other
     reasons flag kept rows whose sale, dispatch or delivery date or whose
-    amount cannot be read, with the offending text as raw_value.
+    amount cannot be read, with the offending text as raw_value. The
+    emptiness test reads all 21 sheet columns; a caller may compute it
+    earlier (next to the scan) and pass it as `non_empty`.
     """
-    empty = ~has_any_value()
+    empty = ~(has_any_value() if non_empty is None else non_empty)
     no_order = ~empty & ~has_order(F.col("order_no"))
     keeps = ~empty & ~no_order
     none = F.lit(None).cast("string")
@@ -59,15 +61,15 @@ def rejection_reasons(raw: DataFrame) -> DataFrame:
         reason("bad_amount", keeps & unreadable_amount(F.col("amount")), F.col("amount")),
     )
     present = F.filter(flags, lambda x: x.isNotNull())
-    return (raw.select("load_id", "row_idx", present.alias("reasons"))
-            .where(F.size("reasons") > 0)
-            .select("load_id", "row_idx", F.inline("reasons")))
+    # A row without reasons generates no output rows; no separate filter is
+    # needed, so the checks stay in this projection wherever it runs.
+    return raw.select("load_id", "row_idx", F.inline(present))
 
 
 def quality_profile(raw: DataFrame, core_keywords: Sequence[str],
                     params: SlaParams = SlaParams()) -> DataFrame:
     """Per load: kept rows by status, missing deliveries, unreadable texts, dropped rows."""
-    keeps = has_any_value() & has_order(F.col("order_no"))
+    keeps = has_order(F.col("order_no"))
     rows = recorded_fields(parse_common(raw), core_keywords, params).withColumn("_kept", keeps)
     k = F.col("_kept")
     known = is_met() | is_missed() | is_pending()

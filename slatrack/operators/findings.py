@@ -1,89 +1,109 @@
 """Alerts and recommendations as a findings table.
 
-Each rule yields zero or one row (rule, severity, subject, value,
-threshold, message), computed from one-row aggregates, so the rules cost
-one scan each and Spark reuses the shared aggregate across a union.
-Empty input yields no findings.
+Every rule reads one "facts" row: the headline indicators (one
+aggregation), the carriers under the minimum rate and the most blamed area
+(each a scalar subquery over its own aggregate). A rule is a condition and
+a finding struct over that row, so a single rule costs the scans it needs
+and all rules together cost three scans, however many rules there are.
+Each rule yields zero or one row; empty input yields no findings.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatrack.config import AlertParams
 from slatrack.functions.rounding import ratio_pct, round_half_even
-from slatrack.operators.metrics import area_distribution, is_met, is_missed, kpis
+from slatrack.operators.metrics import area_distribution, is_met, kpi_aggregates, kpi_values
 
 FINDING_COLUMNS = ("rule", "severity", "subject", "value", "threshold", "message")
 
+Rule = Callable[[AlertParams], tuple[Column, Column]]
+
+
+def carrier_rates(prepared: DataFrame) -> DataFrame:
+    """Unrounded compliance rate per exact carrier text."""
+    return (prepared.where(F.col("carrier").isNotNull()).groupBy("carrier")
+            .agg(F.count(F.lit(1)).alias("total"), F.count_if(is_met()).alias("met"))
+            .withColumn("rate", ratio_pct(F.col("met"), F.col("total"))))
+
+
+def facts(prepared: DataFrame, params: AlertParams = AlertParams(),
+          needs: frozenset[str] = frozenset({"kpis", "low", "top_area"})) -> DataFrame:
+    """One row of the facts the rules read; `needs` names the parts to compute.
+
+    `kpis`: the headline indicators (one aggregation). `low`: (n, names) of
+    carriers under the minimum rate, names in key order. `top_area`: (area,
+    n) of the largest miss group (ties to the smaller area, a missing area
+    last), null without misses. The last two are scalar subqueries over
+    their own aggregates.
+    """
+    if "kpis" in needs:
+        row = prepared.agg(*kpi_aggregates()).select(*kpi_values())
+    else:
+        row = prepared.sparkSession.range(1).select()
+    extra = {}
+    if "low" in needs:
+        low = (carrier_rates(prepared).where(F.col("rate") < params.min_carrier_rate)
+               .agg(F.struct(F.count(F.lit(1)).alias("n"),
+                             F.array_join(F.array_sort(F.collect_list("carrier")), ", ").alias("names"))))
+        extra["low"] = low.scalar()
+    if "top_area" in needs:
+        top = (area_distribution(prepared).orderBy(F.desc("n"), F.asc_nulls_last("area")).limit(1)
+               .select(F.struct("area", "n")))
+        extra["top_area"] = top.scalar()
+    return row.withColumns(extra) if extra else row
+
 
 def _finding(rule: str, severity: Column | str, subject: Column | None, value: Column,
-             threshold: Column | float | None, message: Column) -> list[Column]:
+             threshold: Column | float | None, message: Column) -> Column:
     sev = F.lit(severity) if isinstance(severity, str) else severity
     thr = threshold if isinstance(threshold, Column) else F.lit(threshold)
-    return [F.lit(rule).alias("rule"), sev.alias("severity"),
-            (subject if subject is not None else F.lit(None)).cast("string").alias("subject"),
-            value.cast("double").alias("value"), thr.cast("double").alias("threshold"),
-            message.alias("message")]
+    return F.struct(F.lit(rule).alias("rule"), sev.alias("severity"),
+                    (subject if subject is not None else F.lit(None)).cast("string").alias("subject"),
+                    value.cast("double").alias("value"), thr.cast("double").alias("threshold"),
+                    message.alias("message"))
 
 
-def alert_compliance(prepared: DataFrame, params: AlertParams = AlertParams()) -> DataFrame:
-    """Error when the rounded compliance rate is below the minimum."""
-    t = params.min_compliance
-    return (kpis(prepared).where((F.col("total") > 0) & (F.col("rate") < t))
-            .select(*_finding("compliance", "error", None, F.col("rate"), t,
-                              F.format_string("Compliance is %.1f%%, below the %.1f%% target",
-                                              F.col("rate"), F.lit(t)))))
+def _any_rows() -> Column:
+    return F.col("total") > 0
 
 
-def alert_deviation(prepared: DataFrame, params: AlertParams = AlertParams()) -> DataFrame:
-    """Warning when late deliveries are late by more than the allowed mean days."""
-    t = params.max_deviation
-    return (kpis(prepared).where((F.col("total") > 0) & (F.col("delivery_mean") > t))
-            .select(*_finding("delivery_deviation", "warning", None, F.col("delivery_mean"), t,
-                              F.format_string("Late deliveries run %.1f days over their SLA on "
-                                              "average (allowed %.1f)",
-                                              F.col("delivery_mean"), F.lit(t)))))
-
+def compliance_rule(p: AlertParams) -> tuple[Column, Column]:
+    t = p.min_compliance
+    return (_any_rows() & (F.col("rate") < t),
+            _finding("compliance", "error", None, F.col("rate"), t,
+                     F.format_string("Compliance is %.1f%%, below the %.1f%% target", F.col("rate"), F.lit(t))))
 
-def carrier_rates(prepared: DataFrame) -> DataFrame:
-    """Unrounded compliance rate per exact carrier text."""
-    return (prepared.where(F.col("carrier").isNotNull()).groupBy("carrier")
-            .agg(F.count(F.lit(1)).alias("total"), F.count_if(is_met()).alias("met"))
-            .withColumn("rate", ratio_pct(F.col("met"), F.col("total"))))
 
+def deviation_rule(p: AlertParams) -> tuple[Column, Column]:
+    t = p.max_deviation
+    return (_any_rows() & (F.col("delivery_mean") > t),
+            _finding("delivery_deviation", "warning", None, F.col("delivery_mean"), t,
+                     F.format_string("Late deliveries run %.1f days over their SLA on average (allowed %.1f)",
+                                     F.col("delivery_mean"), F.lit(t))))
 
-def alert_carriers(prepared: DataFrame, params: AlertParams = AlertParams()) -> DataFrame:
-    """One warning naming, in key order, every carrier under the minimum rate.
 
-    The names are gathered from the per-carrier aggregate (one row per
-    carrier), not from shipment rows.
-    """
-    t = params.min_carrier_rate
-    low = carrier_rates(prepared).where(F.col("rate") < t)
-    return (low.agg(F.count(F.lit(1)).alias("n"),
-                    F.array_join(F.array_sort(F.collect_list("carrier")), ", ").alias("names"))
-            .where(F.col("n") > 0)
-            .select(*_finding("carriers", "warning", F.col("names"), F.col("n"), t,
-                              F.format_string("%d carrier(s) below %.0f%% compliance: %s",
-                                              F.col("n"), F.lit(t), F.col("names")))))
+def carriers_rule(p: AlertParams) -> tuple[Column, Column]:
+    t = p.min_carrier_rate
+    n, names = F.col("low.n"), F.col("low.names")
+    return (F.coalesce(n > 0, F.lit(False)),
+            _finding("carriers", "warning", names, n, t,
+                     F.format_string("%d carrier(s) below %.0f%% compliance: %s", n, F.lit(t), names)))
 
 
-def alert_pending(prepared: DataFrame, params: AlertParams = AlertParams()) -> DataFrame:
-    """Information when more shipments than allowed are still pending."""
-    t = params.max_pending
-    return (kpis(prepared).where((F.col("total") > 0) & (F.col("pending") > t))
-            .select(*_finding("pending", "info", None, F.col("pending"), t,
-                              F.format_string("%d shipments are still pending", F.col("pending")))))
+def pending_rule(p: AlertParams) -> tuple[Column, Column]:
+    t = p.max_pending
+    return (_any_rows() & (F.col("pending") > t),
+            _finding("pending", "info", None, F.col("pending"), t,
+                     F.format_string("%d shipments are still pending", F.col("pending"))))
 
 
-def recommend_compliance(prepared: DataFrame, params: AlertParams = AlertParams()) -> DataFrame:
-    """One recommendation whose severity follows the compliance band."""
-    crit, target = params.critical_compliance, params.min_compliance
-    rate = F.col("rate")
+def compliance_band_rule(p: AlertParams) -> tuple[Column, Column]:
+    crit, target, rate = p.critical_compliance, p.min_compliance, F.col("rate")
     severity = F.when(rate < crit, "error").when(rate < target, "warning").otherwise("success")
     threshold = F.when(rate < crit, F.lit(crit)).otherwise(F.lit(target))
     message = (F.when(rate < crit, F.format_string(
@@ -91,39 +111,78 @@ def recommend_compliance(prepared: DataFrame, params: AlertParams = AlertParams(
                .when(rate < target, F.format_string(
                    "Compliance %.1f%% is under target: focus on the worst carriers and cities", rate))
                .otherwise(F.format_string("Compliance %.1f%% meets the target", rate)))
-    return (kpis(prepared).where(F.col("total") > 0)
-            .select(*_finding("compliance_band", severity, None, rate, threshold, message)))
+    return _any_rows(), _finding("compliance_band", severity, None, rate, threshold, message)
+
+
+def recommend_deviation_rule(p: AlertParams) -> tuple[Column, Column]:
+    t = p.recommend_deviation
+    return (_any_rows() & (F.col("delivery_mean") > t),
+            _finding("recommend_deviation", "warning", None, F.col("delivery_mean"), t,
+                     F.format_string("Late deliveries average %.1f days over SLA: "
+                                     "review transit times with carriers", F.col("delivery_mean"))))
+
+
+def top_area_rule(p: AlertParams) -> tuple[Column, Column]:
+    area = F.col("top_area.area")
+    share = round_half_even(ratio_pct(F.col("top_area.n"), F.col("missed")), 1)
+    return (F.col("top_area").isNotNull(),
+            _finding("top_area", "info", area, share, None,
+                     F.format_string("%s carries %.1f%% of the misses",
+                                     F.coalesce(area, F.lit("An unassigned area")), share)))
+
+
+ALL_RULES: tuple[Rule, ...] = (compliance_rule, deviation_rule, carriers_rule, pending_rule,
+                               compliance_band_rule, recommend_deviation_rule, top_area_rule)
+
+# The facts each rule reads.
+NEEDS = {compliance_rule: {"kpis"}, deviation_rule: {"kpis"}, carriers_rule: {"low"},
+         pending_rule: {"kpis"}, compliance_band_rule: {"kpis"}, recommend_deviation_rule: {"kpis"},
+         top_area_rule: {"kpis", "top_area"}}
+
+
+def emit(prepared: DataFrame, rules: tuple[Rule, ...], params: AlertParams = AlertParams()) -> DataFrame:
+    """The findings of `rules` over prepared rows, one row per rule that fires."""
+    needs = frozenset().union(*(NEEDS[r] for r in rules))
+    structs = [F.when(cond, finding) for cond, finding in (r(params) for r in rules)]
+    fired = F.filter(F.array(*structs), lambda x: x.isNotNull())
+    return facts(prepared, params, needs).select(F.inline(fired))
+
+
+def alert_compliance(prepared: DataFrame, params: AlertParams = AlertParams()) -> DataFrame:
+    """Error when the rounded compliance rate is below the minimum."""
+    return emit(prepared, (compliance_rule,), params)
+
+
+def alert_deviation(prepared: DataFrame, params: AlertParams = AlertParams()) -> DataFrame:
+    """Warning when late deliveries are late by more than the allowed mean days."""
+    return emit(prepared, (deviation_rule,), params)
+
+
+def alert_carriers(prepared: DataFrame, params: AlertParams = AlertParams()) -> DataFrame:
+    """One warning naming, in key order, every carrier under the minimum rate."""
+    return emit(prepared, (carriers_rule,), params)
+
+
+def alert_pending(prepared: DataFrame, params: AlertParams = AlertParams()) -> DataFrame:
+    """Information when more shipments than allowed are still pending."""
+    return emit(prepared, (pending_rule,), params)
+
+
+def recommend_compliance(prepared: DataFrame, params: AlertParams = AlertParams()) -> DataFrame:
+    """One recommendation whose severity follows the compliance band."""
+    return emit(prepared, (compliance_band_rule,), params)
 
 
 def recommend_deviation(prepared: DataFrame, params: AlertParams = AlertParams()) -> DataFrame:
     """Recommend transit action when late deliveries average over the limit."""
-    t = params.recommend_deviation
-    return (kpis(prepared).where((F.col("total") > 0) & (F.col("delivery_mean") > t))
-            .select(*_finding("recommend_deviation", "warning", None, F.col("delivery_mean"), t,
-                              F.format_string("Late deliveries average %.1f days over SLA: "
-                                              "review transit times with carriers",
-                                              F.col("delivery_mean")))))
-
+    return emit(prepared, (recommend_deviation_rule,), params)
 
-def recommend_area(prepared: DataFrame) -> DataFrame:
-    """Name the area blamed most often for misses and its share of all misses.
 
-    Ties go to the smaller area text, a missing area last.
-    """
-    areas = area_distribution(prepared)
-    total = areas.agg(F.sum("n")).scalar()
-    top = areas.orderBy(F.desc("n"), F.asc_nulls_last("area")).limit(1)
-    share = round_half_even(ratio_pct(F.col("n"), total), 1)
-    return top.select(*_finding(
-        "top_area", "info", F.col("area"), share, None,
-        F.format_string("%s carries %.1f%% of the misses",
-                        F.coalesce(F.col("area"), F.lit("An unassigned area")), share)))
+def recommend_area(prepared: DataFrame, params: AlertParams = AlertParams()) -> DataFrame:
+    """Name the area blamed most often for misses and its share of all misses."""
+    return emit(prepared, (top_area_rule,), params)
 
 
 def dashboard_findings(prepared: DataFrame, params: AlertParams = AlertParams()) -> DataFrame:
     """All alerts and recommendations in one findings table, one row per rule."""
-    parts = [alert_compliance(prepared, params), alert_deviation(prepared, params),
-             alert_carriers(prepared, params), alert_pending(prepared, params),
-             recommend_compliance(prepared, params), recommend_deviation(prepared, params),
-             recommend_area(prepared)]
-    return reduce(DataFrame.unionByName, parts)
+    return emit(prepared, ALL_RULES, params)

@@ -19,7 +19,7 @@ from slatrack.operators.calendar import HolidayIndex
 from slatrack.operators.prepare import (
     COMPUTED_COLUMNS, clean, computed_fields, prepare_recorded, recorded_fields,
 )
-from slatrack.operators.prepare import parse_common
+from slatrack.operators.prepare import has_any_value, parse_common
 from slatrack.plans import reports
 from slatrack.session import run_dir
 from slatrack.sources import sheets, tables
@@ -305,8 +305,15 @@ def dashboard_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- load audits -----------------------------------------------------------
 
 def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed rows that cleaning drops or cannot read, one row per reason."""
-    return audit.rejection_reasons(tables.shipment_rows(spark, data_dir))
+    """Landed rows that cleaning drops or cannot read, one row per reason.
+
+    The all-empty test needs every sheet column, so it is computed next to
+    the scan and only its flag travels with the columns the reasons use.
+    """
+    raw = tables.read_table(spark, data_dir, "shipment_rows")
+    flagged = raw.select("load_id", "row_idx", "order_no", "sold_on", "dispatched_on", "delivered_on",
+                         "amount", has_any_value().alias("non_empty"))
+    return audit.rejection_reasons(tables.spread(flagged), F.col("non_empty"))
 
 
 def quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
