@@ -119,18 +119,24 @@ def late_rows_report(raw: DataFrame) -> DataFrame:
 def duplicate_rows_report(raw: DataFrame) -> DataFrame:
     """Per load with repeated sheet rows: rows, distinct rows, copies, all-identical.
 
-    Copies of a sheet row are compared whole: the smallest and largest row
-    (as a struct of every column) of a (load, row) group are null-safe equal
-    exactly when all its copies are. Both aggregations combine partially
-    before their shuffle, so a load holding most rows stays cheap.
+    Copies of a sheet row are compared through two independent 64-bit
+    hashes of the whole row (nulls hashed as such): a (load, row) group is
+    identical when the smallest and largest of both hashes agree, which a
+    differing copy escapes only with a 128-bit collision. Only the key, a
+    count and four longs per group are shuffled, not the rows, and both
+    aggregations combine partially before their shuffle.
     """
-    whole = F.struct(*[F.col(c) for c in raw.columns])
+    cols = [F.col(c) for c in raw.columns]
+    h1 = F.xxhash64(*cols)
+    h2 = F.xxhash64(F.lit("second hash"), *cols)
     per_row = (raw.groupBy("load_id", "row_idx")
-               .agg(F.count(F.lit(1)).alias("n"), F.min(whole).alias("lo"), F.max(whole).alias("hi")))
+               .agg(F.count(F.lit(1)).alias("n"), F.min(h1).alias("lo1"), F.max(h1).alias("hi1"),
+                    F.min(h2).alias("lo2"), F.max(h2).alias("hi2")))
+    same = (F.col("lo1") == F.col("hi1")) & (F.col("lo2") == F.col("hi2"))
     return (per_row.groupBy("load_id")
             .agg(F.sum("n").cast("bigint").alias("rows"),
                  F.count(F.lit(1)).alias("distinct_rows"),
-                 F.bool_and((F.col("n") == 1) | F.col("lo").eqNullSafe(F.col("hi"))).alias("identical"))
+                 F.bool_and((F.col("n") == 1) | same).alias("identical"))
             .withColumn("copies", F.col("rows") - F.col("distinct_rows"))
             .where(F.col("copies") > 0)
             .select("load_id", "rows", "distinct_rows", "copies", "identical")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatrack.config import Limits
@@ -19,14 +19,20 @@ from slatrack.functions.dates import weekdays_between
 
 
 class HolidayIndex:
-    """Prefix count of weekday holidays, as a small DataFrame plus its bounds."""
+    """Prefix count of weekday holidays, as a small DataFrame plus its bounds.
+
+    The weekday holidays are a bounded lookup (their span is checked against
+    `limits.max_calendar_days`), so the prefix table is built once on the
+    driver and shipped to every task as a broadcast.
+    """
 
     def __init__(self, holidays: DataFrame, limits: Limits = Limits()):
         spark = holidays.sparkSession
         days = (holidays.select(F.to_date("holiday").alias("day"))
                 .where(F.col("day").isNotNull() & (F.weekday("day") < 5))
                 .distinct())
-        bounds = days.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
+        bounds = days.agg(F.min("day").alias("lo"), F.max("day").alias("hi"),
+                          F.count(F.lit(1)).alias("n")).first()
         self.lo: dt.date | None = bounds["lo"]
         self.hi: dt.date | None = bounds["hi"]
         self.table: DataFrame | None = None
@@ -35,14 +41,14 @@ class HolidayIndex:
         span = (self.hi - self.lo).days + 2
         if span > limits.max_calendar_days:
             raise ValueError(f"holiday calendar spans {span} days, over {limits.max_calendar_days}")
+        marked = {r["day"] for r in days.collect()}
         first = self.lo - dt.timedelta(days=1)
-        grid = spark.range(span).select(
-            F.date_add(F.lit(first), F.col("id").cast("int")).alias("day"))
-        marked = grid.join(days.withColumn("is_holiday", F.lit(1)), "day", "left")
-        # One row per day of a bounded span: a single ordered partition is fine.
-        running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        self.table = marked.select(
-            "day", F.sum(F.coalesce("is_holiday", F.lit(0))).over(running).cast("int").alias("holidays_to"))
+        rows, count = [], 0
+        for i in range(span):
+            day = first + dt.timedelta(days=i)
+            count += day in marked
+            rows.append((day, count))
+        self.table = spark.createDataFrame(rows, "day date, holidays_to int")
 
     def clamp(self, d: Column) -> Column:
         return F.least(F.greatest(d, F.lit(self.lo - dt.timedelta(days=1))), F.lit(self.hi))

@@ -4,21 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slatrack.session import shared_dir
+
 
 def lookup_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
                 max_rows: int = 1_000_000) -> DataFrame:
     """Join `big` to a per-key lookup, broadcasting the lookup only when it is small.
 
-    The lookup is persisted and counted first. Up to `max_rows` rows it is
-    broadcast, so `big` is never shuffled (and a key holding most of `big`
-    costs nothing extra); beyond that the join is a shuffle join, where
-    adaptive execution splits skewed keys.
+    The lookup is checkpointed to the shared checkpoint folder (computed
+    once, lineage cut, safe against lost executors) and counted. Up to
+    `max_rows` rows it is broadcast, so `big` is never shuffled (and a key
+    holding most of `big` costs nothing extra); beyond that the join is a
+    shuffle join, where adaptive execution splits skewed keys.
     """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    shared_dir(small.sparkSession)
+    small = small.checkpoint(eager=True)
     n = small.count()
     side = F.broadcast(small) if n <= max_rows else small
     return big.join(side, list(on), how)
