@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 
 from slatrack.functions.rounding import mean_or_zero, pct, round_half_even
 from slatrack.operators import metrics
-from slatrack.operators.select import missed_detail
+from slatrack.operators.select import display_labels, missed_detail
 
 
 def _write(df: DataFrame, path: str, fmt: str = "parquet") -> str:
-    df.write.mode("errorifexists").format(fmt).save(path)
+    writer = df.write.mode("errorifexists").format(fmt)
+    if fmt == "csv":
+        writer = writer.option("header", "true")
+    writer.save(path)
     return path
 
 
@@ -123,7 +126,13 @@ EXTRACT_COLUMNS = ("load_id", "row_idx", "order_no", "city", "carrier", "deliver
 
 def write_missed_extract(prepared: DataFrame, out_dir: str, city: str | None = None,
                          area: str | None = None, min_dev: int | None = None,
-                         fmt: str = "parquet") -> str:
-    """Write every miss of a city and area at or above a deviation floor; no row cap."""
+                         fmt: str = "parquet", labelled: bool = False) -> str:
+    """Write every miss of a city and area at or above a deviation floor; no row cap.
+
+    With `labelled`, columns carry their reader-facing labels (for a CSV
+    handed to people rather than to another job).
+    """
     extract = missed_detail(prepared, city, area, min_dev).select(*EXTRACT_COLUMNS)
+    if labelled:
+        extract = display_labels(extract)
     return _write(extract, os.path.join(out_dir, "missed"), fmt)
