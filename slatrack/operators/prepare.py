@@ -60,7 +60,7 @@ def has_any_value(cols: Sequence[str] = cfg.SHEET_COLUMNS) -> Column:
 def has_order(order_no: Column) -> Column:
     """True when the stripped order number is neither null, '' nor 'nan'."""
     s = ustrip(order_no)
-    return s.isNotNull() & ~s.isin(*cfg.EMPTY_ORDER_TEXTS)
+    return order_no.isNotNull() & ~s.isin(*cfg.EMPTY_ORDER_TEXTS)
 
 
 def kept(raw: DataFrame) -> Column:

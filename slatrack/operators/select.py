@@ -33,10 +33,13 @@ def dimension_filter(months: Sequence[str] | None = None, carriers: Sequence[str
         _list_filter("month_label", months), _list_filter("carrier", carriers),
         _list_filter("city", cities), _list_filter("category", categories),
         _list_filter("concept", concepts)) if p is not None]
-    cond = F.lit(True)
+    # Plain predicates (null counts as not selected in a filter) so that
+    # Spark can push them into the Parquet scan; counting callers wrap the
+    # selection in coalesce(sel, false).
+    cond = None
     for p in parts:
-        cond = cond & F.coalesce(p, F.lit(False))
-    return cond
+        cond = p if cond is None else (cond & p)
+    return F.lit(True) if cond is None else cond
 
 
 def amount_range(lo, hi) -> Column:
@@ -72,11 +75,14 @@ def drill_down(prepared: DataFrame, filters: dict[str, str]) -> DataFrame:
     A filter whose value is None is ignored; a null column value never
     matches. All statuses are searched, not only misses, and no cap applies.
     """
-    cond = F.lit(True)
+    out = prepared
     for column, value in filters.items():
         if value is not None:
-            cond = cond & F.coalesce(F.col(column).cast("string") == F.lit(value), F.lit(False))
-    return prepared.where(cond)
+            c = F.col(column)
+            if dict(prepared.dtypes)[column] != "string":
+                c = c.cast("string")
+            out = out.where(c == F.lit(value))
+    return out
 
 
 DRILL_COLUMNS = ("order_no", "customer", "city", "carrier", "delivered_at", "status",

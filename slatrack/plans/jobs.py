@@ -62,7 +62,8 @@ def prepared(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = ()) ->
 
 
 def report_selection():
-    return F.coalesce(F.col("carrier") == REPORT_CARRIER, F.lit(False))
+    """Rows of the report carrier (a plain predicate, so it reaches the scan)."""
+    return F.col("carrier") == REPORT_CARRIER
 
 
 def dashboard_selection():

@@ -99,7 +99,7 @@ def write_full_report(prepared: DataFrame, selection: Column, out_dir: str) -> d
     """
     spark = prepared.sparkSession
     paths = {"summary": _write(summary_table(prepared, selection), os.path.join(out_dir, "summary"))}
-    paths["rows"] = _write(prepared.where(F.coalesce(selection, F.lit(False))), os.path.join(out_dir, "rows"))
+    paths["rows"] = _write(prepared.where(selection), os.path.join(out_dir, "rows"))
     rows = _read(spark, paths["rows"])
     paths["categories"] = _write(metrics.category_report(rows), os.path.join(out_dir, "categories"))
     causes = metrics.cause_frequency(rows)
@@ -112,7 +112,7 @@ def write_comparison_report(prepared: DataFrame, selection: Column, out_dir: str
     """Write the comparison table, selected rows and, when not empty, city and carrier tables."""
     spark = prepared.sparkSession
     paths = {"comparison": _write(comparison_table(prepared, selection), os.path.join(out_dir, "comparison"))}
-    paths["rows"] = _write(prepared.where(F.coalesce(selection, F.lit(False))), os.path.join(out_dir, "rows"))
+    paths["rows"] = _write(prepared.where(selection), os.path.join(out_dir, "rows"))
     rows = _read(spark, paths["rows"])
     if not rows.isEmpty():
         paths["by_city"] = _write(metrics.by_city(rows), os.path.join(out_dir, "by_city"))
