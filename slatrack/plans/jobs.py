@@ -67,6 +67,7 @@ def report_selection():
 
 
 def dashboard_selection():
+    """Rows kept by the dashboard's month, carrier, city, category and concept lists."""
     return select.dimension_filter(FILTER_MONTHS, FILTER_CARRIERS, FILTER_CITIES,
                                    FILTER_CATEGORIES, FILTER_CONCEPTS)
 
@@ -96,10 +97,12 @@ def _both_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- headline indicators -------------------------------------------------
 
 def kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: totals by status, compliance rate, and count and mean of late dispatches and deliveries."""
     return metrics.kpis(prepared(spark, data_dir))
 
 
 def kpis_vs_global(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline indicators of the report carrier beside the whole table, with the rate change."""
     return metrics.kpis_vs_global(prepared(spark, data_dir), report_selection())
 
 
@@ -110,32 +113,39 @@ def kpis_by_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def financial_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: total and mean dispatch value, absolute cost gaps, rows above 1.5 x the mean."""
     return metrics.financial_kpis(prepared(spark, data_dir))
 
 
 # --- breakdowns ------------------------------------------------------------
 
 def by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compliance per exact city text (total, met, missed, rate), largest first."""
     return metrics.by_city(prepared(spark, data_dir))
 
 
 def by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compliance and mean delivery deviation per carrier, largest first."""
     return metrics.by_carrier(prepared(spark, data_dir))
 
 
 def by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compliance per (month number, typed month label), years merged, in calendar order."""
     return metrics.by_month(prepared(spark, data_dir))
 
 
 def by_year_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compliance per calendar year and month of sale, years kept apart."""
     return metrics.by_year_month(prepared(spark, data_dir))
 
 
 def by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, rate, mean delivery deviation and total value per category, most valuable first."""
     return metrics.by_category(prepared(spark, data_dir))
 
 
 def by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compliance and total value per exact customer text, largest first."""
     return metrics.by_customer(prepared(spark, data_dir))
 
 
@@ -145,26 +155,32 @@ def category_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def carrier_month_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compliance and mean deviation per carrier and sale month, to spot degrading carriers."""
     return metrics.carrier_month_compliance(prepared(spark, data_dir))
 
 
 def city_carrier_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compliance per (city, carrier) pair with the city's SLA days."""
     return metrics.city_carrier_compliance(prepared(spark, data_dir))
 
 
 def pending_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pending rows per carrier, those without delivery date, and the oldest pending sale."""
     return metrics.pending_by_carrier(prepared(spark, data_dir))
 
 
 def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per exact cleaned status, most frequent first."""
     return metrics.status_distribution(prepared(spark, data_dir))
 
 
 def deviation_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overlapping counts: rows without dispatch delay, dispatch-late rows, delivery-late rows."""
     return metrics.deviation_buckets(prepared(spark, data_dir))
 
 
 def area_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misses per exact blamed area, a missing area as its own group."""
     return metrics.area_distribution(prepared(spark, data_dir))
 
 
@@ -179,30 +195,37 @@ def financial_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cause_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misses per exact non-null cause, most frequent first."""
     return metrics.cause_frequency(prepared(spark, data_dir))
 
 
 def cause_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pareto table of miss causes: rank, count, rounded share and running sum of shares."""
     return metrics.cause_pareto(prepared(spark, data_dir))
 
 
 def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 12 largest cities by volume, numbered, with their compliance."""
     return metrics.top_cities(prepared(spark, data_dir), 12)
 
 
 def top_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 8 largest carriers by volume, numbered, with compliance and mean deviation."""
     return metrics.top_carriers(prepared(spark, data_dir), 8)
 
 
 def top_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most frequent miss cause, its count and its share of misses with a cause."""
     return metrics.top_cause(prepared(spark, data_dir))
 
 
 def facet_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct values offered by each dashboard filter, one row per (facet, value)."""
     return metrics.facet_values(prepared(spark, data_dir))
 
 
 def value_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slider bounds: amount over all rows, delivery deviation over misses."""
     return metrics.value_bounds(prepared(spark, data_dir))
 
 
@@ -235,31 +258,37 @@ def profile_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- selections ------------------------------------------------------------
 
 def dimension_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared rows kept by the dashboard filter lists."""
     return (prepared(spark, data_dir).where(dashboard_selection())
             .select("load_id", "row_idx", "month_label", "carrier", "category", "concept", "status"))
 
 
 def amount_range_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared rows whose dispatch amount lies in the slider range, inclusive."""
     return (prepared(spark, data_dir).where(select.amount_range(AMOUNT_LO, AMOUNT_HI))
             .select("load_id", "row_idx", "order_no", "amount"))
 
 
 def missed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared rows whose status is exactly 'No cumple'."""
     return (select.missed_orders(prepared(spark, data_dir))
             .select("load_id", "row_idx", "order_no", "city", "carrier", "delivery_dev", "area", "cause"))
 
 
 def drill_down(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All prepared rows behind one bar: the drill-down column equals the chosen value."""
     return (select.drill_down(prepared(spark, data_dir), {DRILL_COLUMN: DRILL_VALUE})
             .select(*select.DRILL_COLUMNS))
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first prepared rows of each load, in sheet order."""
     return (select.preview(prepared(spark, data_dir), PREVIEW_ROWS)
             .select("load_id", "row_idx", "order_no", "sold_at", "city", "status"))
 
 
 def selection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Selected rows, all rows, and whether the dashboard filter removed any."""
     return select.selection_counts(prepared(spark, data_dir), dashboard_selection())
 
 
@@ -272,34 +301,42 @@ def row_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- findings --------------------------------------------------------------
 
 def alert_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error finding when overall compliance is under the minimum."""
     return findings.alert_compliance(prepared(spark, data_dir))
 
 
 def alert_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warning when late deliveries average more days over SLA than allowed."""
     return findings.alert_deviation(prepared(spark, data_dir))
 
 
 def alert_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One warning naming every carrier under the minimum compliance."""
     return findings.alert_carriers(prepared(spark, data_dir))
 
 
 def alert_pending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Information when too many shipments are still pending."""
     return findings.alert_pending(prepared(spark, data_dir))
 
 
 def recommend_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One recommendation whose severity follows the compliance band."""
     return findings.recommend_compliance(prepared(spark, data_dir))
 
 
 def recommend_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transit recommendation when late deliveries average over five days late."""
     return findings.recommend_deviation(prepared(spark, data_dir))
 
 
 def recommend_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The area blamed most often for misses and its share of all misses."""
     return findings.recommend_area(prepared(spark, data_dir))
 
 
 def dashboard_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every alert and recommendation in one findings table."""
     return findings.dashboard_findings(prepared(spark, data_dir))
 
 
@@ -329,14 +366,17 @@ def unmapped_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per landing month by months between sale and landing."""
     return audit.late_rows_report(tables.shipment_rows(spark, data_dir))
 
 
 def duplicate_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load with re-sent rows: rows, distinct rows, copies, whether copies are identical."""
     return audit.duplicate_rows_report(tables.shipment_rows(spark, data_dir))
 
 
 def city_sla_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city text: rows and the SLA days each of the two city rules assigns."""
     return audit.city_sla_zones(tables.shipment_rows(spark, data_dir),
                                 core_keywords(spark, data_dir), all_keywords(spark, data_dir))
 
@@ -349,10 +389,12 @@ def upsert_shipment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- sketches ----------------------------------------------------------------
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers, cities and orders per sale month."""
     return approx.approx_distinct_counts(prepared(spark, data_dir))
 
 
 def approx_delivery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of calendar delivery days per carrier."""
     return approx.approx_delivery_quantiles(prepared(spark, data_dir))
 
 
