@@ -4,7 +4,8 @@ A micro-batch `k` reads the newest complete version before `k`, merges its
 rows into it and writes version `k` (overwriting a partial one). Replaying
 batch `k` after a failure therefore gives the same version `k`, so a sink
 built on it is exactly-once. A version is complete when its `_SUCCESS`
-marker exists.
+marker exists. Versions written by one run are removed by that run once two
+newer ones are complete; versions of earlier runs are left to the owner.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ class VersionedTable:
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
+        self._written: list[int] = []
 
     def path(self, version: int) -> str:
         return f"{self.root}/{_PREFIX}{version:012d}"
@@ -49,4 +51,14 @@ class VersionedTable:
         return spark.read.parquet(self.path(ids[-1])) if ids else None
 
     def write(self, df: DataFrame, version: int) -> None:
+        """Write version `version`, then drop versions this object wrote that no
+        replay can need any more (all but the two newest)."""
         df.write.mode("overwrite").parquet(self.path(version))
+        if version not in self._written:
+            self._written.append(version)
+        self._written.sort()
+        spark = df.sparkSession
+        while len(self._written) > 2:
+            old = self._written.pop(0)
+            fs, _, jvm = _fs(spark, self.root)
+            fs.delete(jvm.org.apache.hadoop.fs.Path(self.path(old)), True)
