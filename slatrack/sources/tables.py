@@ -65,13 +65,15 @@ def keyword_list(keywords: DataFrame, tier: str | None = None,
     """The distinct keywords (of one tier, or all), checked to be a small lookup.
 
     The list becomes literals of every task's expression, so its size is
-    bounded: more than `limits.max_keywords` distinct keywords is an error.
+    bounded: more than `limits.max_keywords` keyword rows is an error.
     """
     kw = keywords
     if tier is not None:
         kw = kw.where(F.col("tier") == tier)
-    rows = (kw.where(F.col("keyword").isNotNull()).select("keyword").distinct()
+    # A limited collect needs no shuffle; a lookup with more rows than the
+    # limit is refused rather than truncated.
+    rows = (kw.where(F.col("keyword").isNotNull()).select("keyword")
             .limit(limits.max_keywords + 1).collect())
     if len(rows) > limits.max_keywords:
-        raise ValueError(f"more than {limits.max_keywords} SLA keywords; not a lookup")
-    return sorted(r["keyword"] for r in rows)
+        raise ValueError(f"more than {limits.max_keywords} SLA keyword rows; not a lookup")
+    return sorted({r["keyword"] for r in rows})
