@@ -97,3 +97,15 @@ def test_months_by_case_are_separate_groups(spark):
     df = spark.createDataFrame([(1, lab, "Cumple") for lab in ("enero", "Enero", "ENERO")],
                                "month_no int, month_label string, status string")
     assert metrics.by_month(df).count() == 3
+
+
+def test_parsing_ignores_the_session_time_zone(spark):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.createDataFrame([("10/03/2024 02:30:00", "12/03/2024 01:00:00")], "a string, b string")
+        row = df.select(parse_day_first(F.col("a")).alias("a"),
+                        calendar_days(parse_day_first(F.col("a")), parse_day_first(F.col("b"))).alias("d")).first()
+        assert row["a"] == dt.datetime(2024, 3, 10, 2, 30) and row["d"] == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
