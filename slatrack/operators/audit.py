@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slatrack import config as cfg
 from slatrack.config import SlaParams
 from slatrack.functions.dates import parse_day_first
 from slatrack.functions.sla import city_sla_metro, city_sla_simple
