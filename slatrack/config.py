@@ -78,6 +78,21 @@ SHEET_COLUMNS = (
 # Landing columns that every landed row carries.
 LANDING_COLUMNS = ("source_file", "load_id", "sheet_name", "row_idx", "landed_at")
 
+# Colombian national holidays from January 2024 to January 2027 (55 dates, three of
+# them on a weekend), the default non-working calendar when none is supplied.
+DEFAULT_HOLIDAYS = (
+    "2024-01-01", "2024-01-08", "2024-03-25", "2024-03-28", "2024-03-29", "2024-05-01",
+    "2024-05-13", "2024-06-03", "2024-06-10", "2024-07-01", "2024-07-20", "2024-08-07",
+    "2024-08-19", "2024-10-14", "2024-11-04", "2024-11-11", "2024-12-08", "2024-12-25",
+    "2025-01-01", "2025-01-06", "2025-03-24", "2025-04-17", "2025-04-18", "2025-05-01",
+    "2025-06-02", "2025-06-23", "2025-06-30", "2025-07-20", "2025-08-07", "2025-08-18",
+    "2025-10-13", "2025-11-03", "2025-11-17", "2025-12-08", "2025-12-25",
+    "2026-01-01", "2026-01-12", "2026-03-23", "2026-04-02", "2026-04-03", "2026-05-01",
+    "2026-05-18", "2026-06-08", "2026-06-15", "2026-06-29", "2026-07-20", "2026-08-07",
+    "2026-08-17", "2026-10-12", "2026-11-02", "2026-11-16", "2026-12-08", "2026-12-25",
+    "2027-01-01", "2027-01-11",
+)
+
 # Reader-facing labels of prepared columns in detail tables and extracts.
 DISPLAY_LABELS = {
     "sold_at": "Fecha Compra", "order_no": "No. Orden", "customer": "Cliente",

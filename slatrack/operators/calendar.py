@@ -14,10 +14,19 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slatrack.config import Limits
+from slatrack.config import DEFAULT_HOLIDAYS, Limits
 from slatrack.functions.dates import weekdays_between
 
 
+def default_holiday_calendar(spark) -> DataFrame:
+    """The built-in holiday table (holiday DATE, name STRING) for callers without one.
+
+    Outside its span (2024 to January 2027) only weekends are non-working.
+    """
+    rows = [(dt.date.fromisoformat(d), "festivo") for d in DEFAULT_HOLIDAYS]
+    return spark.createDataFrame(rows, "holiday date, name string")
+
+
 class HolidayIndex:
     """Prefix count of weekday holidays, as a small DataFrame plus its bounds.
 

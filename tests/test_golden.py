@@ -110,3 +110,12 @@ def test_empty_input_gives_zero_kpis_and_no_findings(raw):
     assert findings.dashboard_findings(p).count() == 0
     assert metrics.value_bounds(p).first().asDict() == dict(
         amount_min=None, amount_max=None, dev_min=None, dev_max=None)
+
+
+def test_default_calendar_gives_the_same_computed_rows(spark, raw):
+    from slatrack.operators.calendar import default_holiday_calendar
+    cal = default_holiday_calendar(spark)
+    assert cal.count() == 55
+    assert cal.where(F.weekday("holiday") >= 5).count() == 3
+    got = _by_order(computed_fields(clean(raw), HolidayIndex(cal), METRO), ["dispatch_days", "delivery_days"])
+    assert got["g1"] == (2, 4) and got["g5"] == (1, 4) and got["g3"] == (1, 2)
