@@ -35,19 +35,14 @@ def parse_day_first(c: Column) -> Column:
     return F.regexp_replace(ustrip(c), DATE_RE, DATE_TO_ISO).try_cast("timestamp_ntz")
 
 
-def _seconds_of_day(ts: Column) -> Column:
-    return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
-
-
 def calendar_days(start: Column, end: Column) -> Column:
     """Whole 24-hour periods from start to end; negative or unknown is 0.
 
-    Calendar days between the dates, less one when the end's time of day is
-    earlier than the start's: plain field arithmetic on wall-clock values,
-    with no time-zone conversion per row.
+    The difference of two TIMESTAMP_NTZ values is a day-time interval of
+    wall-clock time, so its DAY field counts whole periods with no time-zone
+    conversion per row.
     """
-    days = F.datediff(F.to_date(end), F.to_date(start)) - F.when(
-        _seconds_of_day(end) < _seconds_of_day(start), 1).otherwise(0)
+    days = F.extract(F.lit("DAY"), end - start)
     return F.coalesce(F.greatest(days, F.lit(0)), F.lit(0)).cast("int")
 
 
