@@ -17,7 +17,8 @@ def lookup_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str =
     The lookup is checkpointed to the shared checkpoint folder (computed
     once, lineage cut, safe against lost executors) and counted. Up to
     `max_rows` rows it is broadcast, so `big` is never shuffled (and a key
-    holding most of `big` costs nothing extra); beyond that the join is a
+    holding most of `big` costs nothing extra); beyond that no hint is given
+    and Spark plans the join from its own size statistics, normally a
     shuffle join, where adaptive execution splits skewed keys.
     """
     shared_dir(small.sparkSession)
