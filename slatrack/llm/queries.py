@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slatrack.llm import language
+from slatrack.llm import language, quality
 from slatrack.llm.text import fold
 from slatrack.sources.tables import read_table
 
@@ -24,3 +24,20 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "text", "lang", F.coalesce(fold("doc_id", 3) == 1, F.lit(False)).alias("held_out"))
     model = language.fit_languages(docs.where(~F.col("held_out")))
     return language.predict_languages(docs, model, keep=["doc_id", "held_out"])
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good every document is, learned from labels of two thirds of the documents.
+
+    Returns doc_id, held_out (true for documents whose labels took no part in
+    training), score and predicted (1 for good).
+    """
+    docs = _with_holdout(spark, data_dir, folds=3, held=1)
+    model = quality.fit_quality(docs.where(~F.col("held_out")), read_table(spark, data_dir, "labels"))
+    return quality.predict_quality(docs, model, keep=["doc_id", "held_out"])
+
+
+def _with_holdout(spark: SparkSession, data_dir: str, folds: int, held: int) -> DataFrame:
+    """Documents with `held_out`, true for those in fold `held`."""
+    return read_table(spark, data_dir, "documents").select(
+        "doc_id", "text", F.coalesce(fold("doc_id", folds) == held, F.lit(False)).alias("held_out"))

@@ -106,3 +106,39 @@ def _arrow_type(kind: T.DataType) -> pa.DataType:
 def fold(key: str, folds: int) -> Column:
     """A row's fold, 0 to `folds` - 1, from the CRC-32 of its key as text."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
+
+
+_BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * _MULTIPLIERS[0])
+
+
+def ascii_lower(data: np.ndarray) -> np.ndarray:
+    """The same bytes with A-Z in lower case; all other characters stay as they are."""
+    return data + np.where((data >= 65) & (data <= 90), np.uint8(32), np.uint8(0))
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray,
+                prefix: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words of the texts, and n + 1 offsets of each text's words.
+
+    Words are the longest runs of bytes for which the 256-entry table
+    `separators` is false. With `prefix`, only so many leading bytes of a word
+    are hashed.
+    """
+    inside = ~separators[data]
+    before = np.concatenate([[False], inside[:-1]]) if len(data) else inside
+    edges = offsets[:-1][offsets[:-1] < len(data)]
+    before[edges] = False  # a word ends with its text
+    starts = np.flatnonzero(inside & ~before)
+    per_text = np.searchsorted(starts, offsets)
+    if not len(starts):
+        return np.zeros(0, np.uint64), per_text
+    letters = data[inside]
+    first = (np.cumsum(inside) - 1)[starts]
+    lengths = np.diff(np.append(first, len(letters)))
+    place = np.arange(len(letters)) - np.repeat(first, lengths)
+    weights = mix(np.arange(1, int(lengths.max()) + 1, dtype=np.uint64) * _MULTIPLIERS[1]) | np.uint64(1)
+    values = _BYTE_CODES[letters] * weights[place]
+    if prefix is not None:
+        values[place >= prefix] = 0
+        lengths = np.minimum(lengths, prefix)
+    return mix(np.add.reduceat(values, first) + lengths.astype(np.uint64)), per_text
