@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slatrack.llm import language, quality
+from slatrack.llm import language, quality, toxicity
 from slatrack.llm.text import fold
 from slatrack.sources.tables import read_table
 
@@ -20,8 +20,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns doc_id, held_out (true for documents that took no part in
     training), lang_pred and score.
     """
-    docs = read_table(spark, data_dir, "documents").select(
-        "doc_id", "text", "lang", F.coalesce(fold("doc_id", 3) == 1, F.lit(False)).alias("held_out"))
+    docs = _with_holdout(spark, data_dir, folds=3, held=1, columns=("lang",))
     model = language.fit_languages(docs.where(~F.col("held_out")))
     return language.predict_languages(docs, model, keep=["doc_id", "held_out"])
 
@@ -37,7 +36,21 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.predict_quality(docs, model, keep=["doc_id", "held_out"])
 
 
-def _with_holdout(spark: SparkSession, data_dir: str, folds: int, held: int) -> DataFrame:
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from labels of four fifths of them.
+
+    Returns doc_id, held_out (true for documents whose labels took no part in
+    training), score and predicted (1 for toxic).
+    """
+    docs = _with_holdout(spark, data_dir, folds=5, held=0)
+    model = toxicity.fit_toxicity(docs.where(~F.col("held_out")),
+                                  read_table(spark, data_dir, "labels"))
+    return toxicity.predict_toxicity(docs, model, keep=["doc_id", "held_out"])
+
+
+def _with_holdout(spark: SparkSession, data_dir: str, folds: int, held: int,
+                  columns: tuple[str, ...] = ()) -> DataFrame:
     """Documents with `held_out`, true for those in fold `held`."""
     return read_table(spark, data_dir, "documents").select(
-        "doc_id", "text", F.coalesce(fold("doc_id", folds) == held, F.lit(False)).alias("held_out"))
+        "doc_id", "text", *columns,
+        F.coalesce(fold("doc_id", folds) == held, F.lit(False)).alias("held_out"))
