@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slatrack.llm.sampling import bounded_sample
-from slatrack.llm.text import ascii_lower, fold, map_texts, utf8, word_hashes
+from slatrack.llm.text import ascii_lower, fold, map_texts, slices, utf8, word_hashes
 
 _LETTERS = np.zeros(256, bool)
 _LETTERS[ord("a"):ord("z") + 1] = True
@@ -41,8 +41,8 @@ class ToxicityParams:
     `min_ratio`: toxic wording occurs in so many toxic texts, and so many times
     more often than in ordinary ones. `level`: compression level."""
 
-    max_toxic: int = 3_000
-    max_ordinary: int = 9_000
+    max_toxic: int = 2_500
+    max_ordinary: int = 7_500
     stem: int = 5
     window: int = 12
     noise: int = 1
@@ -99,8 +99,8 @@ def _train_dictionaries(toxic: list[np.ndarray], ordinary: list[np.ndarray],
     wording = [t[np.isin(t, own)].tobytes() for t in toxic]
     size = min(max(1024, 10 * len(own)), params.dictionary_bytes // 2)
     width = 2 * params.window
-    windows = [t[i:i + width].tobytes() for t in ordinary for i in range(0, len(t), width)]
-    windows = windows[::max(1, len(windows) // 60_000)]
+    every = max(1, sum(len(t) for t in ordinary) // width // 60_000)
+    windows = [t[i:i + width].tobytes() for t in ordinary for i in range(0, len(t), width * every)]
     return (_dictionary(params.dictionary_bytes, windows),
             _dictionary(size, [w for w in wording if w]))
 
@@ -176,7 +176,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
         bias = float(np.log(max(share, 1e-6) / max(1 - share, 1e-6)))
         return ToxicityModel(b"", b"", np.array([bias, 0, 0, 0, 0]), params)
     half = np.asarray(rows["half"], dtype=np.int64)
-    codes = word_codes(rows["text"].combine_chunks(), params.stem)
+    codes = [c for batch in rows.to_batches() for part in slices(batch, "text")
+             for c in word_codes(part["text"], params.stem)]
 
     def dictionaries(keep: np.ndarray) -> tuple[bytes, bytes]:
         return _train_dictionaries([codes[i] for i in np.flatnonzero(keep & (y == 1))],
