@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slatrack.llm import language, quality, toxicity
+from slatrack.llm import decontaminate, language, quality, toxicity
 from slatrack.llm.text import fold
 from slatrack.sources.tables import read_table
 
@@ -48,6 +48,21 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.predict_toxicity(docs, model, keep=["doc_id", "held_out"])
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much benchmark text every document holds.
+
+    Returns doc_id, n_words, n_hit (words in passages shared with the
+    benchmark), n_items, items_sha256 (of the sorted item ids, comma-joined)
+    and contaminated (at least a twentieth of the words).
+    """
+    found = decontaminate.find_benchmark_spans(read_table(spark, data_dir, "documents"),
+                                               read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        decontaminate.contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"))
+
+
 def _with_holdout(spark: SparkSession, data_dir: str, folds: int, held: int,
                   columns: tuple[str, ...] = ()) -> DataFrame:
     """Documents with `held_out`, true for those in fold `held`."""
