@@ -6,10 +6,10 @@ table, and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slatrack.llm import decontaminate, language, quality, toxicity
+from slatrack.llm import decontaminate, language, packing, quality, secrets, toxicity
 from slatrack.llm.text import fold
 from slatrack.sources.tables import read_table
 
@@ -63,6 +63,40 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         decontaminate.contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"))
 
 
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds secrets.
+
+    Returns doc_id, the number of finds of each fixed pattern (n_assign,
+    n_access, n_hex), base_sha256 (of those finds, as `kind:start:end` joined
+    by commas) and spans (all finds, written alike).
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = secrets.find_secrets(docs, secrets.fit_randomness(docs), keep=["doc_id"])
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
+    fixed = F.filter("secrets", lambda s: s["kind"] != "random")
+    return found.select("doc_id", *(count(k).alias(f"n_{k}") for k in ("assign", "access", "hex")),
+                        F.sha2(written(fixed).cast("binary"), 256).alias("base_sha256"),
+                        written(F.col("secrets")).alias("spans"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens, packed into training sequences of 2048.
+
+    Returns one row per piece: doc_id, start, length, ids_crc32 (of its ids),
+    doc_tokens, sequence_id and offset.
+    """
+    pieces = packing.pack_documents(read_table(spark, data_dir, "documents"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
+
+
 def _with_holdout(spark: SparkSession, data_dir: str, folds: int, held: int,
                   columns: tuple[str, ...] = ()) -> DataFrame:
     """Documents with `held_out`, true for those in fold `held`."""
