@@ -9,11 +9,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slatrack.llm import decontaminate, language, packing, quality, secrets, toxicity
+from slatrack.llm import decontaminate, jaccard, language, packing, quality, secrets, toxicity
 from slatrack.llm.text import fold
 from slatrack.sources.tables import read_table
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to.
+
+    Documents are linked at 85 % of common 4-word shingles. Returns doc_id,
+    n_shingles and component_id, the smallest doc_id of the group.
+    """
+    return jaccard.near_duplicates(read_table(spark, data_dir, "documents"),
+                                   params=jaccard.JaccardParams(width=4, percent=85))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from two thirds of the labelled ones.
 

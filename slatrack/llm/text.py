@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 SLICE_BYTES = 4_000_000
 
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
-                         0xD6E8FEB86659FD93], dtype=np.uint64)
+                         0xD6E8FEB86659FD93, 0x27D4EB2F165667C5], dtype=np.uint64)
 
 
 def slices(batch: pa.RecordBatch, column: str, slice_bytes: int = SLICE_BYTES
@@ -62,7 +62,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def gram_hashes(values: np.ndarray, n: int) -> np.ndarray:
-    """64-bit hashes of every run of `n` consecutive values (n up to 4)."""
+    """64-bit hashes of every run of `n` consecutive values (n up to 5)."""
     count = max(len(values) - n + 1, 0)
     total = np.zeros(count, np.uint64)
     for k in range(n):
