@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +29,12 @@ from slatrack.llm.text import slices
 class PackParams:
     """`capacity`: ids in a sequence. `end_id`: closes every document.
     `padding`: largest share of a sequence that a class may leave empty.
-    `cached_words`: distinct words whose ids a task remembers."""
+    `cached_words`: distinct words whose ids a worker remembers."""
 
     capacity: int = 2048
     end_id: int = 1
     padding: float = 1 / 32
-    cached_words: int = 400_000
+    cached_words: int = 600_000
 
 
 class WordTokenizer:
@@ -42,29 +43,49 @@ class WordTokenizer:
     For tokenizers that never join characters across white space.
     """
 
+    MARK = "\x01"  # set between words that are encoded together
+
     def __init__(self, path: str, params: PackParams):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.params = params
-        self._forget()
-
-    def _forget(self) -> None:
+        self.limit = params.cached_words
+        self.end_id = params.end_id
         self.known: dict[str, int] = {}
         self.ids = np.zeros(0, np.uint32)
         self.starts = np.zeros(1, np.int64)  # word w has the ids from starts[w] to starts[w + 1]
-
-    def _learn(self, words: list[str]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+        (self.mark,) = self._ids(self.MARK)
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _learn(self, words: list[str], together: int = 5000) -> None:
+        words = sorted(words, key=lambda w: self.MARK in w)
+        alone = next((i for i, w in enumerate(words) if self.MARK in w), len(words))
+        found, sizes = [self.ids], []
+        for lo in range(0, alone, together):
+            some = words[lo:min(lo + together, alone)]
+            ids = np.array([*self._ids(f" {self.MARK} ".join(some)), self.mark], np.uint32)
+            marks = np.flatnonzero(ids == self.mark)
+            sizes.append(np.diff(marks, prepend=-1) - 1)
+            found.append(ids[ids != self.mark])
+        for word in words[alone:]:
+            found.append(np.array(self._ids(word), np.uint32))
+            sizes.append([len(found[-1])])
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
-        sizes = np.array([len(e) for e in encoded], np.int64)
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
-        self.ids = np.concatenate([self.ids, np.array([i for e in encoded for i in e], np.uint32)])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate(sizes))])
+        self.ids = np.concatenate(found)
+
+    def _forget(self) -> None:
+        """Drop the words learned last, beyond those that a worker may remember."""
+        while len(self.known) > self.limit:
+            self.known.popitem()
+        self.starts = self.starts[:len(self.known) + 1]
+        self.ids = self.ids[:self.starts[-1]]
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All documents' ids end to end, each closed by `end_id`, and the n + 1 offsets."""
-        if len(self.known) > self.params.cached_words:
-            self._forget()
         split = [(t or "").replace("\n", " ").replace("\r", " ").replace("\t", " ").split(" ")
                  for t in texts]
         words = [w for each in split for w in each]
@@ -75,10 +96,17 @@ class WordTokenizer:
         ends = np.cumsum(sizes)
         at = np.repeat(self.starts[which] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
         of_text = ends[np.cumsum([len(each) for each in split]) - 1]
-        ids = np.insert(self.ids[at], of_text, self.params.end_id)
+        ids = np.insert(self.ids[at], of_text, self.end_id)
+        self._forget()
         return ids.astype("<u4"), np.concatenate([[0], of_text + np.arange(1, len(texts) + 1)])
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(path: str, params: PackParams) -> WordTokenizer:
+    """One tokenizer for all tasks that a Python worker runs, so that it stays warm."""
+    return WordTokenizer(path, params)
+
+
 def cut(length: int, capacity: int, padding: float) -> Iterator[tuple[int, int]]:
     """(class, size) of the pieces that a document of `length` ids is cut into."""
     while length:
@@ -156,7 +184,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, key: str = "do
         T.StructField("offset", T.LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(path, params)
+        encoder = _tokenizer(path, params)
         packer = _Packer(TaskContext.get().partitionId() << 36, params)
         kind = None
 
