@@ -8,12 +8,16 @@ the distances between documents.
 2. The points posted under an n-gram take one of themselves as their pivot.
    A pivot's region holds all points that chose it; a point near several
    pivots is replicated to each of their regions.
-3. Within a region, points within the limit of the pivot are linked to it and
+3. Counts of n-grams by a few cells of their hash make a second, coarser metric
+   that never exceeds the number of n-grams two sets differ in. Points that it
+   holds apart from all others of their region are dropped from it before any
+   set is moved.
+4. Within a region, points within the limit of the pivot are linked to it and
    need no comparison among themselves. Every other point is compared with
    those whose distance to the pivot lies within the limit of its own. A
    region too large for one task is split into blocks, and each pair of blocks
    is joined in the same way.
-4. The links' connected components are the groups of near duplicates.
+5. The links' connected components are the groups of near duplicates.
 
 How rare an n-gram is comes from a table of counts over all documents, of
 fixed size. It decides only the order, and with it the cost, never the result.
@@ -27,7 +31,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,7 +53,7 @@ class JaccardParams:
     width: int = 5
     percent: int = 80
     bits: int = 20
-    filter_bits: int = 26
+    filter_bits: int = 24
     block: int = 2_000_000
 
 
@@ -72,6 +76,12 @@ def _set_id(grams: np.ndarray) -> int:
     return int(mix(grams).sum(dtype=np.uint64).astype(np.int64)) if len(grams) else 0
 
 
+def _profile(grams: np.ndarray, bits: int = 6) -> bytes:
+    """How many n-grams fall into each cell of their hash, up to 255."""
+    cells = (grams & np.uint64((1 << bits) - 1)).astype(np.int64)
+    return np.minimum(np.bincount(cells, minlength=1 << bits), 255).astype(np.uint8).tobytes()
+
+
 def _merged(parts: DataFrame, size: int, kind: type, how: np.ufunc) -> np.ndarray:
     """All rows' arrays in one, combined level by level so that no task sees many."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,18 +243,13 @@ def region_links(points: np.ndarray, sets: list[np.ndarray], pivot: int, percent
     return [(int(points[a]), int(points[b])) for a, b in links]
 
 
-def _links(regions: DataFrame, params: JaccardParams) -> DataFrame:
-    """a, b: links between points. `regions` has pivot, point and grams."""
-    def join(table: pa.Table) -> pa.Table:
-        points = np.asarray(table["point"])
-        sets = [np.frombuffer(v.as_buffer(), np.uint64) for v in table["grams"]]
-        pivot = int(np.flatnonzero(points == table["pivot"][0].as_py())[0])
-        found = region_links(points, sets, pivot, params.percent)
-        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()),
-                         "b": pa.array([b for _, b in found], pa.int64())})
+def _in_blocks(regions: DataFrame, weight: Column, limit: int) -> DataFrame:
+    """Append i and j: the pairs of blocks of its region in which each point is compared.
 
-    blocks = regions.groupBy("pivot").agg(
-        F.ceil(F.sum(F.octet_length("grams") / 8 + 256) / params.block).cast("int").alias("blocks"))
+    A region whose summed weight is within `limit` is one block. A larger one
+    is split by a hash of the point, and its pivot goes to every pair.
+    """
+    blocks = regions.groupBy("pivot").agg(F.ceil(F.sum(weight) / limit).cast("int").alias("blocks"))
     own, n = F.pmod(F.xxhash64("point"), "blocks").cast("int"), F.col("blocks")
     others = F.transform(F.sequence(F.lit(0), n - 1),
                          lambda i: F.struct(F.least(i, own).alias("i"), F.greatest(i, own).alias("j")))
@@ -252,19 +257,62 @@ def _links(regions: DataFrame, params: JaccardParams) -> DataFrame:
         F.sequence(i, n - 1), lambda j: F.struct(i.alias("i"), j.alias("j")))))
     return (regions.join(blocks, "pivot")
             .withColumn("pair", F.explode(F.when(F.col("point") == F.col("pivot"), everywhere).otherwise(others)))
-            .select("pivot", "pair.i", "pair.j", "point", "grams")
+            .select(*regions.columns, "pair.i", "pair.j"))
+
+
+def may_link(profiles: np.ndarray, sizes: np.ndarray, percent: int, values: int = 8_000_000) -> np.ndarray:
+    """For each point, whether the coarse metric lets it be linked with another one."""
+    found = np.zeros(len(sizes), bool)
+    profiles = profiles.astype(np.int16)
+    rows = max(1, values // max(profiles.size, 1))
+    for lo in range(0, len(sizes), rows):
+        some = slice(lo, min(lo + rows, len(sizes)))
+        apart = np.abs(profiles[some, None] - profiles).sum(axis=2, dtype=np.int64)
+        near = apart * (100 + percent) <= (100 - percent) * (sizes[some, None] + sizes)
+        near[np.arange(near.shape[0]), np.arange(lo, lo + near.shape[0])] = False
+        found[some] = near.any(axis=1)
+    return found
+
+
+def _promising(regions: DataFrame, params: JaccardParams) -> DataFrame:
+    """pivot, point, size: the points that may be linked in their region, and their pivots."""
+    def sift(table: pa.Table) -> pa.Table:
+        profiles = np.frombuffer(b"".join(table["profile"].to_pylist()), np.uint8)
+        keep = may_link(profiles.reshape(len(table), -1), np.asarray(table["size"]), params.percent)
+        if keep.any():
+            keep |= np.asarray(table["point"]) == np.asarray(table["pivot"])
+        return table.select(["pivot", "point", "size"]).filter(pa.array(keep))
+
+    return (_in_blocks(regions, F.lit(256), params.block)
+            .groupBy("pivot", "i", "j").applyInArrow(sift, "pivot bigint, point bigint, size bigint")
+            .distinct())
+
+
+def _links(regions: DataFrame, sets: DataFrame, params: JaccardParams) -> DataFrame:
+    """a, b: links between the points of each region."""
+    def join(table: pa.Table) -> pa.Table:
+        points = np.asarray(table["point"])
+        grams = [np.frombuffer(v.as_buffer(), np.uint64) for v in table["grams"]]
+        pivot = int(np.flatnonzero(points == table["pivot"][0].as_py())[0])
+        found = region_links(points, grams, pivot, params.percent)
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()),
+                         "b": pa.array([b for _, b in found], pa.int64())})
+
+    return (_in_blocks(regions, F.col("size") + 256, params.block).join(sets, "point")
+            .select("pivot", "i", "j", "point", "grams")
             .groupBy("pivot", "i", "j").applyInArrow(join, "a bigint, b bigint"))
 
 
-def _groups(texts: DataFrame, params: JaccardParams) -> DataFrame:
+def _groups(texts: DataFrame, points: DataFrame, params: JaccardParams) -> DataFrame:
     """point, label: the groups of all points that are linked with another."""
-    posts = stored(_posts(texts, _frequency_classes(texts, params), params))
+    posts = _posts(texts, _frequency_classes(texts, params), params)
     pivots = (posts.groupBy("gram").agg(F.min("point").alias("pivot"), F.max("point").alias("last"))
               .where("pivot != last").select("gram", "pivot"))
     members = stored(posts.join(pivots, "gram").select("pivot", "point").distinct())
-    sets = stored(_sets_of(texts, members.select("point").distinct(), params))
-    links = _links(members.join(sets, "point"), params)
-    return connected_components(links).select(F.col("node").alias("point"), F.col("component").alias("label"))
+    near = stored(_promising(members.join(points, "point"), params))
+    sets = _sets_of(texts, near.select("point").distinct(), params)
+    return connected_components(_links(near, sets, params)).select(
+        F.col("node").alias("point"), F.col("component").alias("label"))
 
 
 def _labelled(docs: DataFrame, key: str, text: str, params: JaccardParams) -> DataFrame:
@@ -272,20 +320,25 @@ def _labelled(docs: DataFrame, key: str, text: str, params: JaccardParams) -> Da
     texts = docs.select(F.col(text).alias("text"))
     signed = stored(_signed(docs.select(F.col(key).alias("_key"), F.col(text).alias("text")),
                             "text", ["_key"], params))
-    points = signed.where("n_shingles > 0").groupBy("_point").agg(F.min("_key").alias("low"))
-    of_point = stored(points.join(_groups(texts, params), F.col("_point") == F.col("point"), "left").select(
+    points = stored(signed.where("n_shingles > 0").groupBy("_point").agg(
+        F.min("_key").alias("low"), F.first("n_shingles").alias("size"), F.first("_profile").alias("profile")))
+    groups = _groups(texts, points.select(F.col("_point").alias("point"), "size", "profile"), params)
+    of_point = stored(points.join(groups, F.col("_point") == F.col("point"), "left").select(
         "_point", "low", F.coalesce("label", "_point").alias("_label")))
     least = of_point.groupBy("_label").agg(F.min("low").alias("_least"))
-    return signed.join(of_point.select("_point", "_label").join(least, "_label"), "_point", "left")
+    return signed.drop("_profile").join(
+        of_point.select("_point", "_label").join(least, "_label"), "_point", "left")
 
 
 def _signed(docs: DataFrame, text: str, keep: list[str], params: JaccardParams) -> DataFrame:
-    """`keep`, and each document's set as `_point` and `n_shingles`."""
-    fields = T.StructType([T.StructField("_point", T.LongType()), T.StructField("n_shingles", T.LongType())])
+    """`keep`, and the id, size and profile (counts by hash cells) of each document's set."""
+    fields = T.StructType([T.StructField("_point", T.LongType()), T.StructField("n_shingles", T.LongType()),
+                           T.StructField("_profile", T.BinaryType())])
 
     def work(part: pa.RecordBatch) -> dict[str, list]:
         sets = gram_sets(part[text], params.width)
-        return {"_point": [_set_id(s) for s in sets], "n_shingles": [len(s) for s in sets]}
+        return {"_point": [_set_id(s) for s in sets], "n_shingles": [len(s) for s in sets],
+                "_profile": [_profile(s) for s in sets]}
 
     return map_texts(docs, text, fields, work, keep)
 
