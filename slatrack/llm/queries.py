@@ -9,10 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slatrack.llm import decontaminate, jaccard, language, packing, quality, secrets, toxicity
+from slatrack.llm import decontaminate, jaccard, language, packing, quality, secrets, toxicity, urls, warc
 from slatrack.llm.text import fold
+from slatrack.session import run_dir
 from slatrack.sources.tables import read_table
 
+URL_RULES = [
+    urls.Rule("allow", "com"), urls.Rule("block", "example.com", "/en/"),
+    urls.Rule("allow", "www.example.com", "/en/"), urls.Rule("block", "net", "/es/"),
+    urls.Rule("block", "net", "/fr/"),
+]
+
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates that every document belongs to.
@@ -73,6 +80,26 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         decontaminate.contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"))
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as its WARC archive holds it, written and read back.
+
+    Returns page_id, payload_bytes, payload_digest, record_type (response or
+    revisit) and refers_to (the page that holds a revisit's payload).
+    """
+    folder = run_dir(spark, "warc")
+    warc.write_warc(read_table(spark, data_dir, "pages"), folder)
+    return warc.read_warc(spark, folder, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every page's URL is allowed or blocked, and by which rule.
+
+    Returns page_id, host, path, rule (null if none fits) and verdict.
+    """
+    return urls.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES, keep=["page_id"])
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document holds secrets.
 
