@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slatrack.llm import decontaminate, jaccard, language, packing, quality, secrets, toxicity, urls, warc
+from slatrack.llm import decontaminate, jaccard, language, neighbours, packing, quality, secrets, toxicity, urls, warc
 from slatrack.llm.text import fold
 from slatrack.session import run_dir
 from slatrack.sources.tables import read_table
@@ -31,6 +31,14 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
                                    params=jaccard.JaccardParams(width=4, percent=85))
 
 
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product.
+
+    Returns query_id, rank, vec_id and score.
+    """
+    return neighbours.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from two thirds of the labelled ones.
 
