@@ -164,3 +164,17 @@ def _extend(tokens: DataFrame, hits: DataFrame, items: DataFrame, params: SpanPa
 def contaminated(n_hit: Column, n_words: Column, share: int = 20) -> Column:
     """Whether at least one in `share` words, and one word at all, is benchmark text."""
     return (n_hit > 0) & (n_hit * share >= n_words)
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text",
+                      params: SpanParams = SpanParams()) -> DataFrame:
+    """The rows of `docs` whose text is not contaminated; those without a text stay.
+
+    Texts are told apart by their SHA-1 digest, so repeated or missing ids do
+    not matter.
+    """
+    digest = F.sha1(F.col(text).cast("binary"))
+    found = find_benchmark_spans(docs.select(digest.alias("digest"), text).dropna(), benchmark,
+                                 key="digest", text=text, params=params)
+    bad = found.where(contaminated(F.col("n_hit"), F.col("n_words"))).select("digest")
+    return docs.join(bad, digest == bad["digest"], "left_anti")
