@@ -9,9 +9,9 @@ the distances between documents.
    A pivot's region holds all points that chose it; a point near several
    pivots is replicated to each of their regions.
 3. Counts of n-grams by a few cells of their hash make a second, coarser metric
-   that never exceeds the number of n-grams two sets differ in. Points that it
-   holds apart from all others of their region are dropped from it before any
-   set is moved.
+   that never exceeds the number of n-grams two sets differ in. It splits each
+   region into smaller ones with pivots of their own, and drops points that it
+   holds apart from all others, before any set is moved.
 4. Within a region, points within the limit of the pivot are linked to it and
    need no comparison among themselves. Every other point is compared with
    those whose distance to the pivot lies within the limit of its own. A
@@ -76,7 +76,7 @@ def _set_id(grams: np.ndarray) -> int:
     return int(mix(grams).sum(dtype=np.uint64).astype(np.int64)) if len(grams) else 0
 
 
-def _profile(grams: np.ndarray, bits: int = 6) -> bytes:
+def _profile(grams: np.ndarray, bits: int = 8) -> bytes:
     """How many n-grams fall into each cell of their hash, up to 255."""
     cells = (grams & np.uint64((1 << bits) - 1)).astype(np.int64)
     return np.minimum(np.bincount(cells, minlength=1 << bits), 255).astype(np.uint8).tobytes()
@@ -235,11 +235,7 @@ def region_links(points: np.ndarray, sets: list[np.ndarray], pivot: int, percent
         linked = 100 * both >= percent * (sizes[some][:, None] + sizes[window] - both)
         for a, near in zip(some.tolist(), linked, strict=True):
             mates = window[near]
-            _, first = np.unique(root[mates], return_index=True)
-            for b in mates[first].tolist():
-                if root[a] != root[b]:
-                    root[root == root[a]] = root[b]
-                    links.append((a, b))
+            links += [(a, b) for b in _unite(root, a, mates)]
     return [(int(points[a]), int(points[b])) for a, b in links]
 
 
@@ -260,28 +256,45 @@ def _in_blocks(regions: DataFrame, weight: Column, limit: int) -> DataFrame:
             .select(*regions.columns, "pair.i", "pair.j"))
 
 
+def _unite(root: np.ndarray, a: int, mates: np.ndarray) -> list[int]:
+    """Join the groups of `a` and `mates`; returns one mate for each group that was joined."""
+    joined = []
+    _, first = np.unique(root[mates], return_index=True)
+    for b in mates[first].tolist():
+        if root[a] != root[b]:
+            root[root == root[a]] = root[b]
+            joined.append(b)
+    return joined
+
+
 def may_link(profiles: np.ndarray, sizes: np.ndarray, percent: int, values: int = 8_000_000) -> np.ndarray:
-    """For each point, whether the coarse metric lets it be linked with another one."""
-    found = np.zeros(len(sizes), bool)
+    """A group for each point, such that points the coarse metric lets be linked share one."""
+    root = np.arange(len(sizes))
     profiles = profiles.astype(np.int16)
     rows = max(1, values // max(profiles.size, 1))
     for lo in range(0, len(sizes), rows):
         some = slice(lo, min(lo + rows, len(sizes)))
         apart = np.abs(profiles[some, None] - profiles).sum(axis=2, dtype=np.int64)
         near = apart * (100 + percent) <= (100 - percent) * (sizes[some, None] + sizes)
-        near[np.arange(near.shape[0]), np.arange(lo, lo + near.shape[0])] = False
-        found[some] = near.any(axis=1)
-    return found
+        for i in np.flatnonzero(near.sum(axis=1) > 1).tolist():
+            _unite(root, lo + i, np.flatnonzero(near[i]))
+    return root
+
 
+def _sifted(regions: DataFrame, params: JaccardParams) -> DataFrame:
+    """pivot, point, size: smaller regions, of points that may be linked, around a pivot of their own.
 
-def _promising(regions: DataFrame, params: JaccardParams) -> DataFrame:
-    """pivot, point, size: the points that may be linked in their region, and their pivots."""
+    Points that meet in many regions end up in the same smaller one.
+    """
     def sift(table: pa.Table) -> pa.Table:
         profiles = np.frombuffer(b"".join(table["profile"].to_pylist()), np.uint8)
-        keep = may_link(profiles.reshape(len(table), -1), np.asarray(table["size"]), params.percent)
-        if keep.any():
-            keep |= np.asarray(table["point"]) == np.asarray(table["pivot"])
-        return table.select(["pivot", "point", "size"]).filter(pa.array(keep))
+        points = np.asarray(table["point"])
+        root = may_link(profiles.reshape(len(table), -1), np.asarray(table["size"]), params.percent)
+        lowest = np.full(len(root), np.iinfo(np.int64).max)
+        np.minimum.at(lowest, root, points)
+        keep = np.bincount(root, minlength=len(root))[root] > 1
+        return pa.table({"pivot": lowest[root][keep], "point": points[keep],
+                         "size": np.asarray(table["size"])[keep]})
 
     return (_in_blocks(regions, F.lit(256), params.block)
             .groupBy("pivot", "i", "j").applyInArrow(sift, "pivot bigint, point bigint, size bigint")
@@ -309,7 +322,7 @@ def _groups(texts: DataFrame, points: DataFrame, params: JaccardParams) -> DataF
     pivots = (posts.groupBy("gram").agg(F.min("point").alias("pivot"), F.max("point").alias("last"))
               .where("pivot != last").select("gram", "pivot"))
     members = stored(posts.join(pivots, "gram").select("pivot", "point").distinct())
-    near = stored(_promising(members.join(points, "point"), params))
+    near = stored(_sifted(members.join(points, "point"), params))
     sets = _sets_of(texts, near.select("point").distinct(), params)
     return connected_components(_links(near, sets, params)).select(
         F.col("node").alias("point"), F.col("component").alias("label"))
