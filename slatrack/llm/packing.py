@@ -14,6 +14,7 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,19 @@ class PackParams:
     capacity: int = 2048
     end_id: int = 1
     padding: float = 1 / 32
-    cached_words: int = 600_000
+    cached_words: int = 1_500_000
+
+
+class _Words(dict[str, int]):
+    """Numbers words as they are looked up, and lists the new ones."""
+
+    def __init__(self) -> None:
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        self.new.append(word)
+        return number
 
 
 class WordTokenizer:
@@ -52,7 +65,7 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.limit = params.cached_words
         self.end_id = params.end_id
-        self.known: dict[str, int] = {}
+        self.known = _Words()
         self.ids = np.zeros(0, np.uint32)
         self.starts = np.zeros(1, np.int64)  # word w has the ids from starts[w] to starts[w + 1]
         (self.mark,) = self._ids(self.MARK)
@@ -61,19 +74,18 @@ class WordTokenizer:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _learn(self, words: list[str], together: int = 5000) -> None:
-        words = sorted(words, key=lambda w: self.MARK in w)
-        alone = next((i for i, w in enumerate(words) if self.MARK in w), len(words))
+        """Add the ids of the words numbered last."""
         found, sizes = [self.ids], []
-        for lo in range(0, alone, together):
-            some = words[lo:min(lo + together, alone)]
-            ids = np.array([*self._ids(f" {self.MARK} ".join(some)), self.mark], np.uint32)
-            marks = np.flatnonzero(ids == self.mark)
-            sizes.append(np.diff(marks, prepend=-1) - 1)
-            found.append(ids[ids != self.mark])
-        for word in words[alone:]:
-            found.append(np.array(self._ids(word), np.uint32))
-            sizes.append([len(found[-1])])
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
+        for lo in range(0, len(words), together):
+            some = words[lo:lo + together]
+            if self.MARK in "".join(some):
+                each = [self._ids(w) for w in some]
+                found.append(np.array([i for ids in each for i in ids], np.uint32))
+                sizes.append(np.array([len(ids) for ids in each], np.int64))
+            else:
+                ids = np.array([*self._ids(f" {self.MARK} ".join(some)), self.mark], np.uint32)
+                sizes.append(np.diff(np.flatnonzero(ids == self.mark), prepend=-1) - 1)
+                found.append(ids[ids != self.mark])
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate(sizes))])
         self.ids = np.concatenate(found)
 
@@ -88,10 +100,11 @@ class WordTokenizer:
         """All documents' ids end to end, each closed by `end_id`, and the n + 1 offsets."""
         split = [(t or "").replace("\n", " ").replace("\r", " ").replace("\t", " ").split(" ")
                  for t in texts]
-        words = [w for each in split for w in each]
-        if new := [w for w in dict.fromkeys(words) if w not in self.known]:
-            self._learn(new)
-        which = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        count = sum(map(len, split))
+        which = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64, count)
+        if self.known.new:
+            self._learn(self.known.new)
+            self.known.new = []
         sizes = self.starts[which + 1] - self.starts[which]
         ends = np.cumsum(sizes)
         at = np.repeat(self.starts[which] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
