@@ -32,7 +32,7 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ASSIGNED_WORDS = ("password", "passwd", "secret", "token", "key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_LETTERS = re.compile(r"(?<![^\W\d_])[A-Za-z]+(?![^\W\d_])")
+_WORD = re.compile(r"\b[A-Za-z]+\b")
 
 _DIGITS, _LOWER, _UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Alphabets of the encodings, smallest first: a string belongs to the first that holds it.
@@ -102,7 +102,7 @@ def _candidates(text: str, params: SecretParams) -> Iterator[re.Match[str]]:
 def _ordinary(text: str, lengths: range) -> Iterator[str]:
     """Ordinary wording without spaces: the first letters of the text, at each length."""
     found, size = [], 0
-    for m in _LETTERS.finditer(text):
+    for m in _WORD.finditer(text):
         word = m.group()
         if len(word) < lengths.start:  # longer ones may be secrets themselves
             found.append(word)
@@ -148,20 +148,18 @@ def fit_randomness(docs: DataFrame, text: str = "text",
     if not ordinary:
         return RandomnessModel({}, params)
 
-    def chance(length: int, value: float) -> float:
-        near = min(ordinary, key=lambda k: abs(k - length))
-        return ordinary[near].cdf(value)
+    def of(length: int) -> NormalDist:
+        return ordinary[min(ordinary, key=lambda k: abs(k - length))]
 
-    tests = sorted((chance(r["length"], r["step"] / 20), r["n"]) for r in rows if r["candidate"])
+    tests = sorted((of(r["length"]).cdf(r["step"] / 20), r["n"]) for r in rows if r["candidate"])
     total, seen, cut = sum(n for _, n in tests), 0, 0.0
-    for p, n in tests:  # the largest p whose expected false finds stay within the share
+    for p, n in tests:  # reported while the false finds to expect stay within their share
         seen += n
         if p * total <= params.false_share * seen:
-            cut = p
+            cut = params.false_share * seen / total
     if not cut:
         return RandomnessModel({}, params)
-    return RandomnessModel({k: ordinary[min(ordinary, key=lambda o: abs(o - k))].inv_cdf(min(cut, 0.5))
-                            for k in {r["length"] for r in rows if r["candidate"]}}, params)
+    return RandomnessModel({n: of(n).inv_cdf(cut) for n in {r["length"] for r in rows if r["candidate"]}}, params)
 
 
 def _normal_fits(rows: list[tuple[int, float, int]]) -> dict[int, NormalDist]:
