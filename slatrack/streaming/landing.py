@@ -10,16 +10,16 @@ from it after a stop or a failure:
 * aggregate jobs keep their state in the state store and publish the
   result through `VersionedTable`, whose versions are keyed by batch id.
 
-Re-sent copies of a sheet row share load id, row index and landing time,
-so deduplication keys on all three with a watermark on landing time: the
-state for a load is dropped once later loads have landed.
+Re-sent copies of a sheet row share load id and row index. These keys stay in
+the state store, so a load may land in any order and late without losing rows;
+on a large table, let the store keep them on disk (the RocksDB provider).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -37,11 +37,6 @@ SHIPMENT_ROWS_SCHEMA = T.StructType(
      T.StructField("landed_at", T.TimestampNTZType())]
     + [T.StructField(c, T.StringType()) for c in cfg.SHEET_COLUMNS])
 
-# How long after a load lands its re-sent copies may still arrive.
-COPY_DELAY = "1 day"
-# How late a sale may land and still count in its sale week.
-SALE_LATENESS = "400 days"
-
 
 def read_landing(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the shipment-row files of a landing folder (subfolders included)."""
@@ -52,27 +47,9 @@ def read_landing(spark: SparkSession, landing_dir: str, max_files_per_trigger: i
     return reader.parquet(landing_dir)
 
 
-def day_instant(ts: Column) -> Column:
-    """Midnight UTC of a timestamp's calendar date, as an event-time instant.
-
-    Built from epoch days, so windows over it fall on calendar days whatever
-    the session time zone is.
-    """
-    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date"))
-    return F.timestamp_seconds(days.cast("bigint") * 86400)
-
-
-def instant_date(instant: Column) -> Column:
-    """The calendar date of an instant made by `day_instant`."""
-    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(instant) / 86400).cast("int"))
-
-
 def drop_copies(rows: DataFrame) -> DataFrame:
-    """Keep the first copy of each (load, sheet row); state expires with the watermark."""
-    return (rows.withColumn("_landed_ts", F.col("landed_at").cast("timestamp"))
-            .withWatermark("_landed_ts", COPY_DELAY)
-            .dropDuplicates(["load_id", "row_idx", "_landed_ts"])
-            .drop("_landed_ts"))
+    """Keep the first copy of each (load, sheet row), whenever the others land."""
+    return rows.dropDuplicates(["load_id", "row_idx"])
 
 
 def _run(query: StreamingQuery) -> StreamingQuery:
@@ -99,8 +76,10 @@ def publish_versions(df: DataFrame, table: VersionedTable, checkpoint_dir: str,
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch = batch.persist()  # a merge reads it more than once
         result = batch if merge is None else merge(table.latest(spark, before=batch_id), batch)
         table.write(result, batch_id)
+        batch.unpersist()
 
     q = (df.writeStream.outputMode(mode).foreachBatch(write)
          .option("checkpointLocation", checkpoint_dir)
@@ -108,15 +87,6 @@ def publish_versions(df: DataFrame, table: VersionedTable, checkpoint_dir: str,
     return _run(q)
 
 
-def upsert_by_key(keys: Sequence[str]):
-    """Merge: rows of the batch replace the previous rows with the same key."""
-    def merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-        if previous is None:
-            return batch
-        return previous.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
-    return merge
-
-
 # --- jobs -----------------------------------------------------------------
 
 def prepare_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
@@ -155,25 +125,18 @@ def city_kpis_stream(spark: SparkSession, landing_dir: str, table: VersionedTabl
 
 def sale_week_stream(spark: SparkSession, landing_dir: str, table: VersionedTable, checkpoint_dir: str,
                      core_keywords: Sequence[str], max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep weekly compliance by sale week current, accepting sales that land months late.
+    """Keep compliance per sale week (Monday to Sunday) current, however late a sale lands.
 
-    Weeks are event-time windows on the sale date (Monday to Sunday). The
-    watermark trails the newest sale by SALE_LATENESS, so a late row is
-    counted as long as it is younger than that; older week state is freed.
-    Updated weeks replace their previous row in the published table.
+    The state holds one row per week.
     """
     prepared = prepare_recorded(read_landing(spark, landing_dir, max_files_per_trigger), core_keywords)
     weeks = (prepared.where(F.col("sold_at").isNotNull())
-             .withColumn("sold_ts", day_instant(F.col("sold_at")))
-             .withWatermark("sold_ts", SALE_LATENESS)
-             .groupBy(F.window("sold_ts", "7 days", startTime="4 days").alias("w"))
+             .groupBy(F.trunc(F.to_date("sold_at"), "week").alias("week_start"))
              .agg(F.count(F.lit(1)).alias("total"), F.count_if(metrics.is_met()).alias("met"),
                   F.count_if(metrics.is_missed()).alias("missed"),
                   F.count_if(metrics.is_pending()).alias("pending"))
-             .select(instant_date(F.col("w.start")).alias("week_start"), "total", "met", "missed", "pending",
-                     pct(F.col("met"), F.col("total")).alias("rate")))
-    return publish_versions(weeks, table, checkpoint_dir, "sale_week_stream", "update",
-                            merge=upsert_by_key(["week_start"]))
+             .withColumn("rate", pct(F.col("met"), F.col("total"))))
+    return publish_versions(weeks, table, checkpoint_dir, "sale_week_stream", "complete")
 
 
 def carrier_alerts_stream(spark: SparkSession, landing_dir: str, table: VersionedTable, checkpoint_dir: str,
