@@ -20,6 +20,7 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 import sys
@@ -50,7 +51,7 @@ _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
 _M = "{%s}" % _NS["m"]
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
-_EXCEL_EPOCH = dt.datetime(1899, 12, 30)
+_EPOCHS = {False: dt.datetime(1899, 12, 30), True: dt.datetime(1904, 1, 1)}  # by "1904 date system"
 
 
 def _col_index(letters: str) -> int:
@@ -88,8 +89,8 @@ def _date_styles(z: zipfile.ZipFile) -> set[int]:
     return dates
 
 
-def _sheets(z: zipfile.ZipFile) -> list[tuple[str, str]]:
-    """(sheet name, part path) in workbook order."""
+def _sheets(z: zipfile.ZipFile) -> tuple[list[tuple[str, str]], dt.datetime]:
+    """(sheet name, part path) in workbook order, and day 0 of the workbook's dates."""
     wb = ET.fromstring(z.read("xl/workbook.xml"))
     rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
     target = {r.get("Id"): r.get("Target") for r in rels.findall("rel:Relationship", _NS)}
@@ -98,13 +99,14 @@ def _sheets(z: zipfile.ZipFile) -> list[tuple[str, str]]:
         t = target[s.get("{%s}id" % _NS["r"])]
         path = t.lstrip("/") if t.startswith("/") else posixpath.normpath(posixpath.join("xl", t))
         out.append((s.get("name"), path))
-    return out
+    settings = wb.find("m:workbookPr", _NS)
+    return out, _EPOCHS[settings is not None and settings.get("date1904") in ("1", "true")]
 
 
-def _number_text(v: str, is_date: bool) -> str:
+def _number_text(v: str, is_date: bool, epoch: dt.datetime) -> str:
     x = float(v)
     if is_date:
-        ts = _EXCEL_EPOCH + dt.timedelta(days=x)
+        ts = epoch + dt.timedelta(days=x)
         ts = ts.replace(microsecond=0) + dt.timedelta(seconds=round(ts.microsecond / 1e6))
         if ts.hour or ts.minute or ts.second:
             return ts.strftime("%d/%m/%Y %H:%M:%S")
@@ -112,7 +114,7 @@ def _number_text(v: str, is_date: bool) -> str:
     return str(int(x)) if x.is_integer() and abs(x) < 1e15 else repr(x)
 
 
-def _cell_value(c, shared: list[str], date_styles: set[int]) -> str | None:
+def _cell_value(c, shared: list[str], date_styles: set[int], epoch: dt.datetime) -> str | None:
     t = c.get("t", "n")
     if t == "inlineStr":
         is_el = c.find("m:is", _NS)
@@ -130,7 +132,7 @@ def _cell_value(c, shared: list[str], date_styles: set[int]) -> str | None:
         elif t in ("str", "d"):
             value = v.text
         else:
-            value = _number_text(v.text, int(c.get("s", "0")) in date_styles)
+            value = _number_text(v.text, int(c.get("s", "0")) in date_styles, epoch)
     if value is None or value in MISSING_TEXTS:
         return None
     return value
@@ -141,35 +143,41 @@ def decode_workbook(path: str, content: bytes) -> Iterator[tuple]:
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         shared = _shared_strings(z)
         date_styles = _date_styles(z)
-        for sheet_idx, (name, part) in enumerate(_sheets(z)):
+        parts, epoch = _sheets(z)
+        for sheet_idx, (name, part) in enumerate(parts):
+            row_idx = -1
             with z.open(part) as fh:
                 for _, el in ET.iterparse(fh, events=("end",)):
                     if el.tag != _M + "row":
                         continue
-                    row_idx = int(el.get("r")) - 1
+                    # Positions are optional: without one, a row or cell follows the last.
+                    row_idx = int(el.get("r", row_idx + 2)) - 1
+                    col = -1
                     values: dict[int, str | None] = {}
-                    for pos, c in enumerate(el.findall("m:c", _NS)):
+                    for c in el.findall("m:c", _NS):
                         ref = _CELL_REF.match(c.get("r", ""))
-                        col = _col_index(ref.group(1)) if ref else pos
-                        values[col] = _cell_value(c, shared, date_styles)
+                        col = _col_index(ref.group(1)) if ref else col + 1
+                        values[col] = _cell_value(c, shared, date_styles, epoch)
                     width = max((k for k, v in values.items() if v is not None), default=-1) + 1
                     yield (path, sheet_idx, name, row_idx, [values.get(i) for i in range(width)], None)
                     el.clear()
 
 
+def _readable_rows(path: str, content: bytes) -> Iterator[tuple]:
+    """The workbook's rows; where it breaks off, a last row with the error."""
+    try:
+        yield from decode_workbook(path, content)
+    except Exception as exc:  # one unreadable file must not stop the load
+        yield (path, None, None, None, None, f"{type(exc).__name__}: {exc}")
+
+
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     columns = ["file_path", "sheet_idx", "sheet_name", "row_idx", "cells", "error"]
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            rows = []
-            try:
-                rows = list(decode_workbook(path, bytes(content)))
-            except Exception as exc:  # one unreadable file must not stop the load
-                rows = [(path, None, None, None, None, f"{type(exc).__name__}: {exc}")]
-            for start in range(0, max(len(rows), 1), 50_000):
-                chunk = rows[start:start + 50_000]
-                if chunk:
-                    yield pd.DataFrame(chunk, columns=columns)
+            rows = _readable_rows(path, bytes(content))
+            while chunk := list(islice(rows, 10_000)):
+                yield pd.DataFrame(chunk, columns=columns)
 
 
 def scan_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
@@ -179,10 +187,14 @@ def scan_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> Da
     `.where(F.col("error").isNull())` for the rows and the complement for
     the files that could not be read.
     """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-             .option("recursiveFileLookup", "true").load(folder)
-             .where(~F.element_at(F.split(F.col("path"), "/"), -1).startswith("~$"))
-             .select("path", "content"))
     # binaryFile packs files into splits of at most spark.sql.files.maxPartitionBytes,
     # which bounds the bytes a task holds; rows are emitted in chunks.
-    return files.mapInPandas(_decode_batches, RAW_ROW_SCHEMA)
+    return decode_workbooks(
+        spark.read.format("binaryFile").option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", "true").load(folder))
+
+
+def decode_workbooks(files: DataFrame) -> DataFrame:
+    """Raw rows of the workbooks in a table of `path` and `content`, lock files left out."""
+    return (files.where(~F.element_at(F.split(F.col("path"), "/"), -1).startswith("~$"))
+            .select("path", "content").mapInPandas(_decode_batches, RAW_ROW_SCHEMA))

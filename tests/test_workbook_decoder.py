@@ -70,3 +70,18 @@ def test_scan_folder_with_bad_file_and_lock(spark):
     bad = [r for r in rows if r["error"] is not None]
     assert len(bad) == 1 and bad[0]["file_path"].endswith("broken.xlsx")
     assert not any("~$" in r["file_path"] for r in rows)
+
+
+def test_rows_without_positions_and_the_1904_date_system():
+    buf = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(_book())) as old, zipfile.ZipFile(buf, "w") as z:
+        for name in old.namelist():
+            text = old.read(name).decode()
+            if name == "xl/workbook.xml":
+                text = text.replace("<sheets>", '<workbookPr date1904="1"/><sheets>')
+            if name == "xl/worksheets/sheet2.xml":
+                text = text.replace('<row r="4">', "<row>").replace(' r="B4"', "").replace(' r="C4"', "")
+            z.writestr(name, text)
+    rows = list(decode_workbook("book.xlsx", buf.getvalue()))
+    assert [r[3:5] for r in rows[2:]] == [
+        (2, ["1001", "16/01/2028", None, "Bogotá"]), (3, ["12.5", "16/01/2028 18:00:00", "True"])]
