@@ -16,6 +16,21 @@ def round_half_even(x: Column, places: int = 1) -> Column:
     return F.rint(x.cast("double") * F.lit(scale)) / F.lit(scale)
 
 
+def round_exact(x: Column) -> Column:
+    """The one-decimal number nearest to a double's exact binary value, half to even on a true tie.
+
+    0.15 is stored a little below itself and gives 0.1, while 6.25 is a tie and
+    gives 6.2. The error of multiplying by ten tells the two cases apart.
+    """
+    eight, two = x * 8.0, x * 2.0  # exact in binary
+    tens = eight + two
+    back = tens - eight
+    error = (eight - (tens - back)) + (two - back)
+    half = tens - F.floor(tens) == 0.5
+    return (F.when(half & (error > 0), F.floor(tens) + 1.0)
+            .when(half & (error < 0), F.floor(tens).cast("double")).otherwise(F.rint(tens)) / 10.0)
+
+
 def ratio_pct(num: Column, den: Column) -> Column:
     """num / den * 100 as an unrounded double, in that order; null when den is 0."""
     return F.when(den != 0, num.cast("double") / den.cast("double") * F.lit(100.0))

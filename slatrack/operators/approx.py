@@ -19,7 +19,8 @@ def approx_distinct_counts(prepared: DataFrame, lg_k: int = 14) -> DataFrame:
     so the cost does not depend on how many distinct values there are.
     """
     def estimate(column: str, name: str):
-        return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).cast("bigint").alias(name)
+        # The sketch skips empty texts, so none is left empty.
+        return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(column)), lg_k)).cast("bigint").alias(name)
 
     return (prepared.where(F.col("sold_at").isNotNull())
             .groupBy(F.trunc(F.to_date("sold_at"), "month").alias("month"))

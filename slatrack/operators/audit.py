@@ -67,7 +67,10 @@ def rejection_reasons(raw: DataFrame, non_empty: Column | None = None) -> DataFr
 
 def quality_profile(raw: DataFrame, core_keywords: Sequence[str],
                     params: SlaParams = SlaParams()) -> DataFrame:
-    """Per load: kept rows by status, missing deliveries, unreadable texts, dropped rows."""
+    """Per load: kept rows by status, missing deliveries, unreadable texts, dropped rows.
+
+    A load of which nothing is kept has a row too.
+    """
     keeps = has_order(F.col("order_no"))
     rows = recorded_fields(parse_common(raw), core_keywords, params).withColumn("_kept", keeps)
     k = F.col("_kept")
@@ -82,7 +85,6 @@ def quality_profile(raw: DataFrame, core_keywords: Sequence[str],
                  F.count_if(k & unreadable_amount(F.col("amount_text"))).alias("bad_amount"),
                  F.count_if(k & unreadable_date(F.col("sold_on"))).alias("bad_sale_date"),
                  F.count_if(~k).alias("dropped"))
-            .where(F.col("rows") > 0)
             .orderBy("load_id"))
 
 
@@ -119,13 +121,14 @@ def duplicate_rows_report(raw: DataFrame) -> DataFrame:
     """Per load with repeated sheet rows: rows, distinct rows, copies, all-identical.
 
     Copies of a sheet row are compared through two independent 64-bit
-    hashes of the whole row (nulls hashed as such): a (load, row) group is
+    hashes of the whole row, nulls included: a (load, row) group is
     identical when the smallest and largest of both hashes agree, which a
     differing copy escapes only with a 128-bit collision. Only the key, a
     count and four longs per group are shuffled, not the rows, and both
     aggregations combine partially before their shuffle.
     """
-    cols = [F.col(c) for c in raw.columns]
+    # Hashes skip nulls, so each column's null flag is hashed as well.
+    cols = [x for c in raw.columns for x in (F.col(c), F.col(c).isNull())]
     h1 = F.xxhash64(*cols)
     h2 = F.xxhash64(F.lit("second hash"), *cols)
     per_row = (raw.groupBy("load_id", "row_idx")

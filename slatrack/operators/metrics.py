@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slatrack import config as cfg
-from slatrack.functions.rounding import mean_or_zero, pct, ratio_pct, round_half_even
+from slatrack.functions.rounding import mean_or_zero, pct, ratio_pct, round_exact, round_half_even
 
 
 
@@ -74,10 +74,13 @@ def kpi_values(prefix: str = "") -> list[Column]:
 def kpis(prepared: DataFrame) -> DataFrame:
     """One row of headline indicators; every row counts, copies included.
 
-    rate is met / total * 100 and the means are over positive deviations
-    only, all rounded half to even to one decimal. Empty input gives zeros.
+    rate is met / total * 100, rounded to one decimal by its exact binary
+    value. The means are over positive deviations only, rounded half to even.
+    Empty input gives zeros.
     """
-    return prepared.agg(*kpi_aggregates()).select(*kpi_values())
+    rate = F.coalesce(round_exact(ratio_pct(F.col("met"), F.col("total"))), F.lit(0.0))
+    sums = prepared.agg(*kpi_aggregates())
+    return sums.select(*kpi_values(), rate.alias("exact_rate")).withColumn("rate", F.col("exact_rate")).drop("exact_rate")
 
 
 def kpis_by(prepared: DataFrame, *keys: str) -> DataFrame:

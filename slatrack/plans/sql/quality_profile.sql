@@ -16,6 +16,8 @@ text_stats AS (
            count_if(NOT is_kept)::BIGINT AS dropped
     FROM landed_parsed GROUP BY load_id
 )
-SELECT k.load_id, rows, met, missed, pending, other_status, no_delivery, bad_amount, bad_sale_date, dropped
-FROM kept_stats k JOIN text_stats t USING (load_id)
-ORDER BY load_id
+SELECT t.load_id, coalesce(rows, 0) AS rows, coalesce(met, 0) AS met, coalesce(missed, 0) AS missed,
+       coalesce(pending, 0) AS pending, coalesce(other_status, 0) AS other_status,
+       coalesce(no_delivery, 0) AS no_delivery, bad_amount, bad_sale_date, dropped
+FROM text_stats t LEFT JOIN kept_stats k ON k.load_id IS NOT DISTINCT FROM t.load_id
+ORDER BY t.load_id

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from slatrack.operators.audit import duplicate_rows_report, rejection_reasons
+from slatrack.operators.audit import duplicate_rows_report, quality_profile, rejection_reasons
 from slatrack.streaming.landing import SHIPMENT_ROWS_SCHEMA
 
 
@@ -27,10 +27,12 @@ def test_copies_identical_or_not(spark):
         (1, 1, {"order_no": "A2"}),
         (2, 0, {"order_no": "B1", "notes": None}), (2, 0, {"order_no": "B1", "notes": "llamar"}),
         (3, 0, {"order_no": "C1"}),
+        # Load 4 re-sends row 0 with its area under the other header.
+        (4, 0, {"order_no": "D1", "area": "X"}), (4, 0, {"order_no": "D1", "area_alt": "X"}),
     ])
     got = {r["load_id"]: (r["rows"], r["distinct_rows"], r["copies"], r["identical"])
            for r in duplicate_rows_report(df).collect()}
-    assert got == {1: (3, 2, 1, True), 2: (2, 1, 1, False)}
+    assert got == {1: (3, 2, 1, True), 2: (2, 1, 1, False), 4: (2, 1, 1, False)}
 
 
 def test_rejection_reasons(spark):
@@ -45,3 +47,8 @@ def test_rejection_reasons(spark):
     got = sorted((r["row_idx"], r["reason"], r["raw_value"]) for r in rejection_reasons(df).collect())
     assert got == [(0, "empty_row", None), (1, "no_order", None), (2, "bad_amount", "1.250.000"),
                    (2, "bad_dispatch_date", "sin fecha"), (2, "bad_sale_date", "31/02/2025")]
+
+
+def test_a_load_without_kept_rows_has_a_profile(spark):
+    found = quality_profile(_rows(spark, [(1, 0, {}), (1, 1, {"city": "X"})]), ["x"]).collect()
+    assert [tuple(r) for r in found] == [(1, 0, 0, 0, 0, 0, 0, 0, 0, 2)]

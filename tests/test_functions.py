@@ -109,3 +109,10 @@ def test_parsing_ignores_the_session_time_zone(spark):
         assert row["a"] == dt.datetime(2024, 3, 10, 2, 30) and row["d"] == 1
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_round_exact_follows_the_binary_value(spark):
+    from slatrack.functions.rounding import round_exact
+    values = [k / n * 100 for n in (16, 2000, 7, 1999) for k in range(0, n + 1, max(1, n // 400))]
+    rows = spark.createDataFrame([(v,) for v in values], "x double").select("x", round_exact(F.col("x")).alias("r"))
+    assert all(r["r"] == round(r["x"], 1) for r in rows.collect())
