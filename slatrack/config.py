@@ -93,17 +93,6 @@ DEFAULT_HOLIDAYS = (
     "2027-01-01", "2027-01-11",
 )
 
-# Reader-facing labels of prepared columns in detail tables and extracts.
-DISPLAY_LABELS = {
-    "sold_at": "Fecha Compra", "order_no": "No. Orden", "customer": "Cliente",
-    "product": "Producto", "city": "Ciudad", "carrier": "Transportadora",
-    "tracking_no": "No. Guía", "dispatched_at": "F. Despacho", "delivered_at": "F. Entrega",
-    "dispatch_days": "Días Despacho", "delivery_days": "Días Entrega", "sla_days": "SLA",
-    "dispatch_dev": "Desvío Despacho", "delivery_dev": "Desvío Entrega",
-    "area": "Área Responsable", "amount": "Valor Despacho", "cause": "Causal",
-    "category": "Categoría", "concept": "Tipo",
-}
-
 # "All values" sentinels of the dashboard filters.
 ALL_SENTINELS = ("Todos", "Todas")
 
@@ -140,4 +129,3 @@ class Limits:
 
     max_keywords: int = 2_000
     max_calendar_days: int = 366 * 400
-    max_broadcast_rows: int = 2_000_000

@@ -107,7 +107,6 @@ def preview(prepared: DataFrame, n: int = 5, by: str = "load_id", order: str = "
             .where(F.col("_pos") <= n).drop("_pos"))
 
 
-def display_labels(df: DataFrame, labels: dict[str, str] | None = None) -> DataFrame:
+def display_labels(df: DataFrame, labels: dict[str, str]) -> DataFrame:
     """Rename the prepared columns present to their reader-facing labels."""
-    mapping = cfg.DISPLAY_LABELS if labels is None else labels
-    return df.withColumnsRenamed({c: mapping[c] for c in df.columns if c in mapping})
+    return df.withColumnsRenamed({c: labels[c] for c in df.columns if c in labels})

@@ -19,10 +19,10 @@ from slatrack.operators.calendar import HolidayIndex
 from slatrack.operators.prepare import (
     COMPUTED_COLUMNS, clean, computed_fields, prepare_recorded, recorded_fields,
 )
-from slatrack.operators.prepare import has_any_value, parse_common
+from slatrack.operators.prepare import parse_common
 from slatrack.plans import reports
 from slatrack.session import run_dir
-from slatrack.sources import sheets, tables
+from slatrack.sources import sheets, tables, workbooks
 from slatrack.sources.tables import keyword_list
 
 # Selection used by the selection-versus-whole reports and indicators.
@@ -61,6 +61,13 @@ def prepared(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = ()) ->
                             SlaParams(), extra)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write a job's table into a new folder of the shared one, and return it as written."""
+    folder = run_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def report_selection():
     """Rows of the report carrier (a plain predicate, so it reaches the scan)."""
     return F.col("carrier") == REPORT_CARRIER
@@ -75,17 +82,22 @@ def dashboard_selection():
 # --- preparation ---------------------------------------------------------
 
 def prepare_shipments_recorded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned rows with calendar lead times, three-city SLA and typed status."""
-    return prepared(spark, data_dir)
+    """Cleaned rows with calendar lead times, three-city SLA and typed status, as a written table."""
+    return written(prepared(spark, data_dir), "prepared_recorded")
 
 
-def prepare_shipments_computed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned rows with business days, metro-zone SLA, derived status and blame."""
+def prepared_computed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Computed-profile prepared rows of the landed shipment table."""
     index = HolidayIndex(tables.holiday_calendar(spark, data_dir))
     cleaned = clean(tables.shipment_rows(spark, data_dir))
     return computed_fields(cleaned, index, all_keywords(spark, data_dir)).select(*COMPUTED_COLUMNS)
 
 
+def prepare_shipments_computed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned rows with business days, metro-zone SLA, derived status and blame, as a written table."""
+    return written(prepared_computed(spark, data_dir), "prepared_computed")
+
+
 def _both_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned rows carrying recorded fields and computed fields (prefixed c_)."""
     index = HolidayIndex(tables.holiday_calendar(spark, data_dir))
@@ -343,15 +355,8 @@ def dashboard_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- load audits -----------------------------------------------------------
 
 def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed rows that cleaning drops or cannot read, one row per reason.
-
-    The all-empty test needs every sheet column, so it is computed next to
-    the scan and only its flag travels with the columns the reasons use.
-    """
-    raw = tables.read_table(spark, data_dir, "shipment_rows")
-    flagged = raw.select("load_id", "row_idx", "order_no", "sold_on", "dispatched_on", "delivered_on",
-                         "amount", has_any_value().alias("non_empty"))
-    return audit.rejection_reasons(tables.spread(flagged), F.col("non_empty"))
+    """Landed rows that cleaning drops or cannot read, one row per reason, as a written table."""
+    return written(audit.rejection_reasons(tables.shipment_rows(spark, data_dir)), "quarantine")
 
 
 def quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -382,8 +387,8 @@ def city_sla_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_shipment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current version of each shipment line over every landed load."""
-    return lines.current_lines(tables.shipment_rows(spark, data_dir))
+    """Current version of each shipment line over every landed load, as a written table."""
+    return written(lines.current_lines(tables.shipment_rows(spark, data_dir)), "current_lines")
 
 
 # --- sketches ----------------------------------------------------------------
@@ -406,8 +411,8 @@ def approx_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- workbooks -----------------------------------------------------------------
 
 def ingest_sheet_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw workbook rows turned into named sheet rows (texts unchanged)."""
-    return sheets.ingest_sheet_cells(tables.sheet_cells(spark, data_dir))
+    """Raw workbook rows turned into named sheet rows (texts unchanged), as a written table."""
+    return written(sheets.ingest_sheet_cells(tables.sheet_cells(spark, data_dir)), "sheet_rows")
 
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -422,8 +427,19 @@ def workbook_prepared(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workbook_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline indicators per uploaded workbook, end to end from raw rows."""
-    return metrics.kpis_by(workbook_prepared(spark, data_dir), "load_id", "file_path").orderBy("load_id")
+    """Headline indicators per uploaded workbook, end to end from raw rows.
+
+    The prepared rows are written first, and the indicators from them.
+    """
+    rows = written(workbook_prepared(spark, data_dir), "workbook_rows")
+    return written(metrics.kpis_by(rows, "load_id", "file_path"), "workbook_kpis").orderBy("load_id")
+
+
+def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per sheet row of every landed workbook file, and one per unreadable file with its error."""
+    files = tables.workbook_files(spark, data_dir).select(
+        F.col("file_path").alias("path"), F.unbase64("content").alias("content"))
+    return workbooks.decode_workbooks(files)
 
 
 # --- report sinks --------------------------------------------------------------

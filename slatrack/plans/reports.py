@@ -102,9 +102,8 @@ def write_full_report(prepared: DataFrame, selection: Column, out_dir: str) -> d
     paths["rows"] = _write(prepared.where(selection), os.path.join(out_dir, "rows"))
     rows = _read(spark, paths["rows"])
     paths["categories"] = _write(metrics.category_report(rows), os.path.join(out_dir, "categories"))
-    causes = metrics.cause_frequency(rows)
-    if not causes.isEmpty():
-        paths["causes"] = _write(causes, os.path.join(out_dir, "causes"))
+    if not rows.where(metrics.is_missed()).isEmpty():
+        paths["causes"] = _write(metrics.cause_frequency(rows), os.path.join(out_dir, "causes"))
     return paths
 
 
@@ -126,13 +125,13 @@ EXTRACT_COLUMNS = ("load_id", "row_idx", "order_no", "city", "carrier", "deliver
 
 def write_missed_extract(prepared: DataFrame, out_dir: str, city: str | None = None,
                          area: str | None = None, min_dev: int | None = None,
-                         fmt: str = "parquet", labelled: bool = False) -> str:
+                         fmt: str = "parquet", labels: dict[str, str] | None = None) -> str:
     """Write every miss of a city and area at or above a deviation floor; no row cap.
 
-    With `labelled`, columns carry their reader-facing labels (for a CSV
-    handed to people rather than to another job).
+    `labels` renames columns, for a file handed to people rather than to
+    another job.
     """
     extract = missed_detail(prepared, city, area, min_dev).select(*EXTRACT_COLUMNS)
-    if labelled:
-        extract = display_labels(extract)
+    if labels:
+        extract = display_labels(extract, labels)
     return _write(extract, os.path.join(out_dir, "missed"), fmt)

@@ -23,31 +23,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when it yields fewer splits than cores.
-
-    A Parquet row group is the smallest split, so a table landed as one
-    large row group would be cleaned by a single task. Only then is it
-    redistributed (after column pruning, so only the columns a query uses
-    move); a large table already has more splits than cores and is left as
-    scanned.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        # Hash on the row's landing position: no pre-sort as round-robin
-        # needs for retries, and even when one load holds most rows.
-        return df.repartition(cores, "load_id", "row_idx")
-    return df
-
-
 def shipment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed sheet rows: landing columns plus 21 text columns."""
-    return spread(read_table(spark, data_dir, "shipment_rows"))
+    return read_table(spark, data_dir, "shipment_rows")
 
 
 def sheet_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw workbook rows, before the data sheet and header are known."""
-    return spread(read_table(spark, data_dir, "sheet_cells"))
+    return read_table(spark, data_dir, "sheet_cells")
 
 
 def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +60,8 @@ def keyword_list(keywords: DataFrame, tier: str | None = None,
     if len(rows) > limits.max_keywords:
         raise ValueError(f"more than {limits.max_keywords} SLA keyword rows; not a lookup")
     return sorted({r["keyword"] for r in rows})
+
+
+def workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed workbook files: path, load id, landing time and content in base64."""
+    return read_table(spark, data_dir, "workbook_files")

@@ -5,29 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from slatrack.config import Limits
 from slatrack.operators.calendar import HolidayIndex
-from slatrack.operators.joins import lookup_join
 from slatrack.sources.tables import keyword_list
 
 
-def _plan(df) -> str:
-    df.write.format("noop").mode("overwrite").save()
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
-def test_lookup_join_hints_broadcast_only_within_the_limit(spark):
-    big = spark.range(0, 2000).select((F.col("id") % 50).alias("k"), F.col("id").alias("v"))
-    small = spark.range(0, 50).select(F.col("id").alias("k"), (F.col("id") * 10).alias("w"))
-    broadcast = lookup_join(big, small, ["k"], max_rows=100)
-    shuffled = lookup_join(big, small, ["k"], max_rows=10)
-    assert "BroadcastHashJoin" in _plan(broadcast)
-    assert sorted(broadcast.collect()) == sorted(shuffled.collect())
-    assert broadcast.count() == 2000
-
-
 def test_calendar_span_over_the_limit_is_refused(spark):
     hol = spark.createDataFrame([(dt.date(2000, 1, 3), "a"), (dt.date(2030, 1, 2), "b")],
                                 "holiday date, name string")

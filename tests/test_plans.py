@@ -12,7 +12,7 @@ def _plan(df) -> str:
 
 
 def test_cleaning_is_narrow_and_stays_in_the_jvm(spark):
-    plan = _plan(jobs.prepare_shipments_recorded(spark, sf_dir("sf0.01")))
+    plan = _plan(jobs.prepared(spark, sf_dir("sf0.01")))
     assert "EvalPython" not in plan and "ArrowEval" not in plan
     exchanges = [ln for ln in plan.splitlines() if "Exchange" in ln]
     assert all("REPARTITION_BY_NUM" in ln for ln in exchanges), exchanges
@@ -49,5 +49,5 @@ def test_preview_limits_each_load_before_the_shuffle(spark):
 
 
 def test_calendar_is_broadcast(spark):
-    plan = _plan(jobs.prepare_shipments_computed(spark, sf_dir("sf0.01")))
+    plan = _plan(jobs.prepared_computed(spark, sf_dir("sf0.01")))
     assert plan.count("BroadcastHashJoin") == 3 and "SortMergeJoin" not in plan

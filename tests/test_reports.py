@@ -54,11 +54,9 @@ def test_missed_extract_has_no_cap(spark):
 def test_labelled_csv_extract(spark):
     d = sf_dir("sf0.001")
     p = jobs.prepared(spark, d)
-    path = reports.write_missed_extract(p, run_dir(spark, "test_csv"), fmt="csv", labelled=True)
+    path = reports.write_missed_extract(p, run_dir(spark, "test_csv"), fmt="csv",
+                                       labels={"area": "Área Responsable", "city": "Ciudad"})
     got = spark.read.option("header", "true").csv(path)
     assert got.count() == p.where(metrics.is_missed()).count()
-    assert "Área Responsable" in got.columns
-    from slatrack.operators.select import display_labels
-    assert display_labels(p.select(*reports.EXTRACT_COLUMNS)).columns == [
-        "load_id", "row_idx", "No. Orden", "Ciudad", "Transportadora", "F. Entrega", "Desvío Entrega",
-        "Área Responsable", "Causal"]
+    assert got.columns == ["load_id", "row_idx", "order_no", "Ciudad", "carrier", "delivered_at", "delivery_dev",
+                           "Área Responsable", "cause"]
