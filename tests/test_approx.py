@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from slatrack.operators.approx import approx_distinct_counts
 from slatrack.plans import jobs
 from tests.conftest import sf_dir
 
@@ -56,3 +57,10 @@ def test_top_cities_error_and_coverage(spark):
     assert must <= {r["city"] for r in got}
     ests = [(-r["est"], r["city"]) for r in got]
     assert ests == sorted(ests) and [r["rank"] for r in got] == list(range(1, len(got) + 1))
+
+
+def test_an_empty_text_is_a_value(spark):
+    rows = spark.sql("""SELECT TIMESTAMP_NTZ'2025-01-02 00:00:00' AS sold_at, '' AS customer,
+                               CAST(NULL AS STRING) AS city, '7' AS order_no""")
+    found = approx_distinct_counts(rows).first()
+    assert (found["customers"], found["cities"], found["orders"]) == (1, 0, 1)
