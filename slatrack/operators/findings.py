@@ -37,8 +37,8 @@ def facts(prepared: DataFrame, params: AlertParams = AlertParams(),
 
     `kpis`: the headline indicators (one aggregation). `low`: (n, names) of
     carriers under the minimum rate, names in key order. `top_area`: (area,
-    n) of the largest miss group (ties to the smaller area, a missing area
-    last), null without misses. The last two are scalar subqueries over
+    n, all misses) of the largest miss group (ties to the smaller area, a
+    missing area last), null without misses. The last two are scalar subqueries over
     their own aggregates.
     """
     if "kpis" in needs:
@@ -52,9 +52,10 @@ def facts(prepared: DataFrame, params: AlertParams = AlertParams(),
                              F.array_join(F.array_sort(F.collect_list("carrier")), ", ").alias("names"))))
         extra["low"] = low.scalar()
     if "top_area" in needs:
-        top = (area_distribution(prepared).orderBy(F.desc("n"), F.asc_nulls_last("area")).limit(1)
-               .select(F.struct("area", "n")))
-        extra["top_area"] = top.scalar()
+        order = F.struct((-F.col("n")).alias("less"), F.col("area").isNull().alias("unnamed"), "area")
+        top = area_distribution(prepared).agg(F.min(order).alias("top"), F.sum("n").alias("missed"))
+        extra["top_area"] = top.select(F.when(F.col("top").isNotNull(), F.struct(
+            "top.area", (-F.col("top.less")).alias("n"), "missed"))).scalar()
     return row.withColumns(extra) if extra else row
 
 
@@ -124,7 +125,7 @@ def recommend_deviation_rule(p: AlertParams) -> tuple[Column, Column]:
 
 def top_area_rule(p: AlertParams) -> tuple[Column, Column]:
     area = F.col("top_area.area")
-    share = round_half_even(ratio_pct(F.col("top_area.n"), F.col("missed")), 1)
+    share = round_half_even(ratio_pct(F.col("top_area.n"), F.col("top_area.missed")), 1)
     return (F.col("top_area").isNotNull(),
             _finding("top_area", "info", area, share, None,
                      F.format_string("%s carries %.1f%% of the misses",
@@ -137,7 +138,7 @@ ALL_RULES: tuple[Rule, ...] = (compliance_rule, deviation_rule, carriers_rule, p
 # The facts each rule reads.
 NEEDS = {compliance_rule: {"kpis"}, deviation_rule: {"kpis"}, carriers_rule: {"low"},
          pending_rule: {"kpis"}, compliance_band_rule: {"kpis"}, recommend_deviation_rule: {"kpis"},
-         top_area_rule: {"kpis", "top_area"}}
+         top_area_rule: {"top_area"}}
 
 
 def emit(prepared: DataFrame, rules: tuple[Rule, ...], params: AlertParams = AlertParams()) -> DataFrame:

@@ -281,8 +281,16 @@ def cause_pareto(prepared: DataFrame) -> DataFrame:
 
 
 def top_cause(prepared: DataFrame) -> DataFrame:
-    """The most frequent miss cause and its share of misses with a cause."""
-    return cause_pareto(prepared).where(F.col("rank") == 1).select("cause", "n", "share")
+    """The most frequent miss cause and its share of misses with a cause.
+
+    One minimum over the counts, so the causes are never ranked.
+    """
+    causes = (prepared.where(is_missed() & F.col("cause").isNotNull()).groupBy("cause")
+              .agg(F.count(F.lit(1)).alias("n")))
+    top = causes.agg(F.min(F.struct((-F.col("n")).alias("less"), "cause")).alias("top"), F.sum("n").alias("n_all"))
+    n = -F.col("top.less")
+    return top.where("top is not null").select(
+        "top.cause", n.alias("n"), round_half_even(ratio_pct(n, F.col("n_all")), 1).alias("share"))
 
 
 def top_k(breakdown: DataFrame, k: int, order: list[Column]) -> DataFrame:
