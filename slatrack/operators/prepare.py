@@ -90,9 +90,14 @@ def clean(raw: DataFrame) -> DataFrame:
     """Keep cleanable rows and parse the fields both profiles share.
 
     Adds order_no (stripped), sold_at, dispatched_at, delivered_at; keeps
-    all landed columns, so later steps can still see the typed text.
+    all landed columns, so later steps can still see the typed text. A sheet
+    column that the table lacks is null; without order numbers, every row that
+    isn't empty is kept.
     """
-    return parse_common(raw.where(kept(raw)))
+    present = [c for c in cfg.SHEET_COLUMNS if c in raw.columns]
+    absent = {c: F.lit(None).cast("string") for c in cfg.SHEET_COLUMNS if c not in present}
+    rows = raw.where(kept(raw) if "order_no" in present else has_any_value(present))
+    return parse_common(rows.withColumns(absent) if absent else rows)
 
 
 def parse_common(raw: DataFrame) -> DataFrame:

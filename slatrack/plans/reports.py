@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from slatrack.functions.rounding import mean_or_zero, pct, round_half_even
 from slatrack.operators import metrics
-from slatrack.operators.select import display_labels, missed_detail
+from slatrack.operators.select import DRILL_COLUMNS, display_labels, drill_down, missed_detail
 
 
 def _write(df: DataFrame, path: str, fmt: str = "parquet") -> str:
@@ -135,3 +135,10 @@ def write_missed_extract(prepared: DataFrame, out_dir: str, city: str | None = N
     if labels:
         extract = display_labels(extract, labels)
     return _write(extract, os.path.join(out_dir, "missed"), fmt)
+
+
+def write_drill_down(prepared: DataFrame, filters: dict[str, str], out_dir: str, fmt: str = "parquet",
+                     labels: dict[str, str] | None = None) -> str:
+    """Write the rows behind one bar of a breakdown, as `drill_down` selects them; no row cap."""
+    rows = drill_down(prepared, filters).select(*DRILL_COLUMNS)
+    return _write(display_labels(rows, labels) if labels else rows, os.path.join(out_dir, "drill_down"), fmt)

@@ -60,3 +60,12 @@ def test_labelled_csv_extract(spark):
     assert got.count() == p.where(metrics.is_missed()).count()
     assert got.columns == ["load_id", "row_idx", "order_no", "Ciudad", "carrier", "delivered_at", "delivery_dev",
                            "Área Responsable", "cause"]
+
+
+def test_drill_down_export_holds_every_row_behind_a_bar(spark):
+    p = jobs.prepared(spark, sf_dir("sf0.001"))
+    path = reports.write_drill_down(p, {"carrier": jobs.DRILL_VALUE}, run_dir(spark, "test_drill"),
+                                    labels={"city": "Destination"})
+    got = spark.read.parquet(path)
+    assert "Destination" in got.columns
+    assert got.count() == p.where(F.col("carrier") == jobs.DRILL_VALUE).count() > 0

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from slatrack.sources.sheets import ingest_sheet_cells
+from slatrack.operators.prepare import clean
+from slatrack.sources.sheets import ingest_sheet_cells, named_rows
 
 SCHEMA = ("file_path string, load_id long, landed_at timestamp_ntz, sheet_idx int, sheet_name string, "
           "row_idx int, cells array<string>")
@@ -17,3 +18,18 @@ def test_a_sheet_that_starts_after_the_tenth_row_keeps_its_rows(spark):
     rows = ingest_sheet_cells(spark.createDataFrame(cells, SCHEMA)).collect()
     assert sorted((r["load_id"], r["row_idx"], r["order_no"], r["city"]) for r in rows) == [
         (1, 12, None, None), (1, 13, None, None), (2, 4, "8", "Y")]
+
+
+def test_a_given_header_row_is_used_for_every_file(spark):
+    at = dt.datetime(2025, 1, 1)
+    cells = [("a", 1, at, 0, "Base", 0, ["Fecha", "x"]), ("a", 1, at, 0, "Base", 12, ["No orden", "Ciudad"]),
+             ("a", 1, at, 0, "Base", 13, ["7", "X"])]
+    rows = named_rows(spark.createDataFrame(cells, SCHEMA), {"No orden": "order_no", "Ciudad": "city"}, header_row=12)
+    assert [(r["row_idx"], r["order_no"], r["city"]) for r in rows.collect()] == [(13, "7", "X")]
+
+
+def test_cleaning_accepts_a_table_without_some_columns(spark):
+    some = spark.createDataFrame([("7", "01/02/2025"), ("nan", None)], "order_no string, sold_on string")
+    assert [(r["order_no"], r["city"], r["delivered_at"]) for r in clean(some).collect()] == [("7", None, None)]
+    without_orders = spark.createDataFrame([("X",), (None,)], "city string")
+    assert [r["city"] for r in clean(without_orders).collect()] == ["X"]
