@@ -35,7 +35,7 @@ class PackParams:
     capacity: int = 2048
     end_id: int = 1
     padding: float = 1 / 32
-    cached_words: int = 1_500_000
+    cached_words: int = 500_000
 
 
 class _Words(dict[str, int]):

@@ -1,7 +1,7 @@
 """Batched access to whole texts inside Spark tasks.
 
 Spark hands a task its rows as Arrow batches. The helpers here cut a batch
-into slices of a few megabytes of text, so that a task's memory is bounded by
+into slices of about a megabyte of text, so that a task's memory is bounded by
 one slice (or by its single longest text) and not by the batch, and give the
 slices as flat NumPy arrays. No text is ever shortened.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                          0xD6E8FEB86659FD93, 0x27D4EB2F165667C5], dtype=np.uint64)
