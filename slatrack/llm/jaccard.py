@@ -183,7 +183,8 @@ def _overlaps(rows: np.ndarray, all_rows: np.ndarray, owner: np.ndarray, gram: n
               width: int, step: int = 2048) -> np.ndarray:
     """How many n-grams each of `rows` shares with each of `all_rows`."""
     total = np.zeros((len(rows), len(all_rows)), np.float32)
-    place = np.full(owner.max(initial=0) + 1, -1)
+    # Points without a shared n-gram are not among the owners.
+    place = np.full(max(x.max(initial=0) for x in (owner, rows, all_rows)) + 1, -1)
     place[all_rows] = np.arange(len(all_rows))
     mine = np.full(len(place), -1)
     mine[rows] = np.arange(len(rows))

@@ -87,3 +87,11 @@ def test_coarse_metric_keeps_every_link_together():
             both = len(np.intersect1d(a, b))
             if 100 * both >= 85 * (len(a) + len(b) - both):
                 assert root[i] == root[j]
+
+
+def test_points_that_share_nothing_in_a_region():
+    sets = [np.array(s, np.uint64) for s in ([1, 2, 3, 4], [1, 2, 8, 9], [20, 21], [1, 2, 3, 4, 5], [30])]
+    points = np.arange(10, 15)
+    assert jaccard.region_links(points, sets, 0, 80) == [(10, 13)]
+    assert jaccard.region_links(points[:3], sets[:3], 0, 80) == []
+    assert jaccard.region_links(points[:2], [sets[0], sets[2]], 0, 80) == []
