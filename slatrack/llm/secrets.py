@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from statistics import NormalDist
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +41,13 @@ ENCODINGS = (_DIGITS, _DIGITS + "abcdef", _DIGITS + "ABCDEF", _LOWER, _UPPER, _U
              _DIGITS + _LOWER, _DIGITS + _UPPER, _UPPER + _LOWER, _UPPER + _LOWER + _DIGITS,
              _UPPER + _LOWER + _DIGITS + "+/", _UPPER + _LOWER + _DIGITS + "-_",
              _UPPER + _LOWER + _DIGITS + "+/-_=")
-_PLACES = tuple({c: i for i, c in enumerate(alphabet)} for alphabet in ENCODINGS)
+# _PLACES[e, c]: place of the ASCII character c in encoding e. _HOLDERS[c]: a bit for each encoding that has c.
+_PLACES = np.zeros((len(ENCODINGS), 128), np.int32)
+_HOLDERS = np.zeros(128, np.int32)
+for _e, _alphabet in enumerate(ENCODINGS):
+    _codes = np.frombuffer(_alphabet.encode(), np.uint8)
+    _PLACES[_e, _codes] = np.arange(len(_codes))
+    _HOLDERS[_codes] |= 1 << _e
 
 
 @dataclass(frozen=True)
@@ -64,30 +71,38 @@ class RandomnessModel:
 
 def departure(string: str) -> float:
     """How far a string departs from randomness, on a log scale (0: not at all)."""
-    n = len(string)
-    used = set(string)
-    place = next((p for p in _PLACES if used <= p.keys()), None)
-    if place is None:  # other letters: their own alphabet
-        place = {c: i for i, c in enumerate(sorted(used))}
-    size = max(len(place), 2)
-    counts = Counter(string)
-    chi = size / n * sum(c * c for c in counts.values()) - n
-    uniform = max(0.0, (chi - (size - 1)) / math.sqrt(2 * (size - 1) * (n - 1) / n))
-    at = [place[c] for c in string]
-    high = [2 * a >= size for a in at]
-    up = sum(high)
-    runs = 1 + sum(a != b for a, b in zip(high, high[1:], strict=False))
-    if 0 < up < n:
-        expected = 1 + 2 * up * (n - up) / n
-        spread = (expected - 1) * (expected - 2) / (n - 1)
-        runs_z = (runs - expected) / math.sqrt(max(spread, 0.1))
-    else:
-        runs_z = math.sqrt(n)
-    mean = sum(at) / n
-    total = sum((a - mean) ** 2 for a in at)
-    shared = sum((a - mean) * (b - mean) for a, b in zip(at, at[1:], strict=False))
-    serial_z = shared / total * math.sqrt(n) if total else math.sqrt(n)
-    return math.log1p(uniform ** 2 + runs_z ** 2 + serial_z ** 2)
+    return float(departures(np.frombuffer(string.encode("ascii"), np.uint8)[None])[0])
+
+
+def departures(strings: np.ndarray) -> np.ndarray:
+    """The departure of each row of ASCII codes, all of one length and from the largest encoding."""
+    held = np.bitwise_and.reduce(_HOLDERS[strings], axis=1)
+    result = np.zeros(len(strings))
+    for e, alphabet in enumerate(ENCODINGS):
+        first = (held & -held) == 1 << e
+        if first.any():
+            result[first] = _departures_within(_PLACES[e][strings[first]], len(alphabet))
+    return result
+
+
+def _departures_within(at: np.ndarray, size: int) -> np.ndarray:
+    """The same for rows of places in an alphabet of `size` characters."""
+    m, n = at.shape
+    counts = np.bincount((at + size * np.arange(m)[:, None]).ravel(), minlength=m * size).reshape(m, size)
+    chi = size / n * (counts * counts).sum(axis=1) - n
+    uniform = np.maximum(0.0, (chi - (size - 1)) / math.sqrt(2 * (size - 1) * (n - 1) / n))
+    high = 2 * at >= size
+    up = high.sum(axis=1)
+    runs = 1 + (high[:, 1:] != high[:, :-1]).sum(axis=1)
+    expected = 1 + 2 * up * (n - up) / n
+    spread = (expected - 1) * (expected - 2) / (n - 1)
+    runs_z = np.where((up > 0) & (up < n), (runs - expected) / np.sqrt(np.maximum(spread, 0.1)), math.sqrt(n))
+    off = at - at.mean(axis=1, keepdims=True)
+    total = np.einsum("ij,ij->i", off, off)
+    shared = np.einsum("ij,ij->i", off[:, 1:], off[:, :-1])
+    varied = (at != at[:, :1]).any(axis=1)
+    serial_z = np.where(varied, shared / np.where(varied, total, 1), 1) * math.sqrt(n)
+    return np.log1p(uniform ** 2 + runs_z ** 2 + serial_z ** 2)
 
 
 def _length_class(n: int, params: SecretParams) -> int:
@@ -99,20 +114,20 @@ def _candidates(text: str, params: SecretParams) -> Iterator[re.Match[str]]:
     return re.finditer(r"[A-Za-z0-9+/_=-]{%d,}" % params.min_length, text)
 
 
-def _ordinary(text: str, lengths: range) -> Iterator[str]:
-    """Ordinary wording without spaces: the first letters of the text, at each length."""
-    found, size = [], 0
-    for m in _WORD.finditer(text):
-        word = m.group()
-        if len(word) < lengths.start:  # longer ones may be secrets themselves
-            found.append(word)
-            size += len(word)
-            if size >= lengths.stop:
-                break
-    joined = "".join(found)
+def _ordinary(texts: list[str], lengths: range) -> Iterator[np.ndarray]:
+    """Ordinary wording without spaces: for each length, the letters of every text in consecutive runs.
+
+    Each run is a row of ASCII codes. Words of `lengths.start` letters or more
+    may be secrets themselves and are left out.
+    """
+    joined = ["".join([w for w in _WORD.findall(t) if len(w) < lengths.start]) for t in texts]
+    letters = np.frombuffer("".join(joined).encode("ascii"), np.uint8)
+    sizes = np.array([len(j) for j in joined], np.int64)
+    begins = np.cumsum(sizes) - sizes
     for n in lengths:
-        if n <= len(joined):
-            yield joined[:n]
+        runs = sizes // n
+        nth = np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs)
+        yield letters[(np.repeat(begins, runs) + n * nth)[:, None] + np.arange(n)]
 
 
 def fit_randomness(docs: DataFrame, text: str = "text",
@@ -129,12 +144,15 @@ def fit_randomness(docs: DataFrame, text: str = "text",
         found: Counter[tuple[bool, int, int]] = Counter()
         for batch in batches:
             for part in slices(batch, "text"):
-                for value in part["text"].to_pylist():
+                texts = part["text"].to_pylist()
+                for value in texts:
                     for m in _candidates(value, params):
                         s = m.group()
                         found[True, _length_class(len(s), params), round(20 * departure(s))] += 1
-                    for s in _ordinary(value, lengths):
-                        found[False, _length_class(len(s), params), round(20 * departure(s))] += 1
+                for runs in _ordinary(texts, lengths):
+                    steps, times = np.unique(np.rint(20 * departures(runs)).astype(int), return_counts=True)
+                    for step, n in zip(steps.tolist(), times.tolist(), strict=True):
+                        found[False, _length_class(runs.shape[1], params), step] += n
         rows = [(*k, n) for k, n in found.items()]
         yield pa.RecordBatch.from_arrays(
             [pa.array([r[i] for r in rows], t) for i, t in enumerate(

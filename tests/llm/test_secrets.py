@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import string
 
+from pyspark.sql import functions as F
+
 from slatrack.llm import secrets
 from slatrack.llm.secrets import RandomnessModel, SecretParams
 
@@ -45,6 +47,16 @@ def test_random_strings_are_found_and_ordinary_ones_left(spark):
     assert not any(kinds[i] for i in [*range(60), 200, 201, 202])
 
 
+def test_a_common_opening_does_not_set_the_limits(spark):
+    rng = random.Random(5)
+    opening = " ".join("".join(rng.choices(string.ascii_lowercase, k=5)) for _ in range(40))
+    docs = documents(spark, []).withColumn("text", F.when(F.col("doc_id") < 100, F.concat(
+        F.lit(opening + " "), F.repeat(F.concat("text", F.lit(" ")), 10))).otherwise(F.col("text")))
+    model = secrets.fit_randomness(docs)
+    kinds = {r["doc_id"]: [s["kind"] for s in r["secrets"]] for r in secrets.find_secrets(docs, model).collect()}
+    assert sum(kinds[100 + i] == ["random"] for i in range(20)) >= 18
+
+
 def test_redaction_keeps_everything_else(spark):
     docs = documents(spark, [(300, "x password=abcdefgh y " + "0f" * 20 + " z"), (301, None), (302, "secret=" + "ab" * 20)])
     clean = {r["doc_id"]: r["text"] for r in secrets.redact(docs, NOTHING_RANDOM).collect()}
