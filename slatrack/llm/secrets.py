@@ -16,6 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 from statistics import NormalDist
 
 import numpy as np
@@ -110,8 +111,33 @@ def _length_class(n: int, params: SecretParams) -> int:
     return int(4 * math.log2(min(n, params.max_length)))
 
 
-def _candidates(text: str, params: SecretParams) -> Iterator[re.Match[str]]:
-    return re.finditer(r"[A-Za-z0-9+/_=-]{%d,}" % params.min_length, text)
+def _fixed(text: str) -> list[tuple[int, int, int]]:
+    """(start, kind, end) of what the fixed patterns match, in order."""
+    found = []
+    lowered = text.lower()
+    if any(w in lowered for w in _ASSIGNED_WORDS):
+        found += [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m.group(2)) >= 8]
+    if "AKIA" in text:
+        found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if len(m.group()) >= 16]
+    found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
+    return sorted(found)
+
+
+def _candidates(text: str, fixed: list[tuple[int, int, int]], params: SecretParams) -> Iterator[tuple[int, int]]:
+    """Start and end of the unbroken strings to test: what the fixed matches leave of them, if long enough."""
+    passed = 0  # fixed matches that end before the current string
+    for m in re.finditer(r"[A-Za-z0-9+/_=-]{%d,}" % params.min_length, text):
+        start = m.start()
+        while passed < len(fixed) and fixed[passed][2] <= start:
+            passed += 1
+        for a, _, b in islice(fixed, passed, None):
+            if a >= m.end():
+                break
+            if a - start >= params.min_length:
+                yield start, a
+            start = max(start, b)
+        if m.end() - start >= params.min_length:
+            yield start, m.end()
 
 
 def _ordinary(texts: list[str], lengths: range) -> Iterator[np.ndarray]:
@@ -127,7 +153,9 @@ def _ordinary(texts: list[str], lengths: range) -> Iterator[np.ndarray]:
     for n in lengths:
         runs = sizes // n
         nth = np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs)
-        yield letters[(np.repeat(begins, runs) + n * nth)[:, None] + np.arange(n)]
+        starts = np.repeat(begins, runs) + n * nth
+        for i in range(0, len(starts), 8192):  # about a megabyte, also of a very long text
+            yield letters[starts[i:i + 8192, None] + np.arange(n)]
 
 
 def fit_randomness(docs: DataFrame, text: str = "text",
@@ -146,8 +174,8 @@ def fit_randomness(docs: DataFrame, text: str = "text",
             for part in slices(batch, "text"):
                 texts = part["text"].to_pylist()
                 for value in texts:
-                    for m in _candidates(value, params):
-                        s = m.group()
+                    for start, end in _candidates(value, _fixed(value), params):
+                        s = value[start:end]
                         found[True, _length_class(len(s), params), round(20 * departure(s))] += 1
                 for runs in _ordinary(texts, lengths):
                     steps, times = np.unique(np.rint(20 * departures(runs)).astype(int), return_counts=True)
@@ -197,19 +225,12 @@ def spans(text: str | None, model: RandomnessModel) -> list[tuple[int, int, int]
     """(start, kind, end) of every secret, in order; `kind` is a place in `KINDS`."""
     if not text:
         return []
-    found = []
-    lowered = text.lower()
-    if any(w in lowered for w in _ASSIGNED_WORDS):
-        found += [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m.group(2)) >= 8]
-    if "AKIA" in text:
-        found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if len(m.group()) >= 16]
-    found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    fixed = sorted(found)
-    for m in _candidates(text, model.params):
-        limit = model.limits.get(_length_class(len(m.group()), model.params))
-        if (limit is not None and not any(a < m.end() and m.start() < b for a, _, b in fixed)
-                and departure(m.group()) <= limit):
-            found.append((m.start(), 3, m.end()))
+    fixed = _fixed(text)
+    found = list(fixed)
+    for start, end in _candidates(text, fixed, model.params):
+        limit = model.limits.get(_length_class(end - start, model.params))
+        if limit is not None and departure(text[start:end]) <= limit:
+            found.append((start, 3, end))
     return sorted(found)
 
 
@@ -218,7 +239,8 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, text: str = "text",
     """Append `secrets`, the kind, start and end (in characters, end exclusive) of each.
 
     They are ordered by start, then by kind. A null or empty text has none.
-    Strings that overlap a pattern's match are not reported again as random.
+    What a pattern matches is not reported again as random, but the rest of the
+    same unbroken string may be.
     """
     one = T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()),
                         T.StructField("end", T.LongType())])

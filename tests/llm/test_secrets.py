@@ -57,6 +57,19 @@ def test_a_common_opening_does_not_set_the_limits(spark):
     assert sum(kinds[100 + i] == ["random"] for i in range(20)) >= 18
 
 
+def test_strings_joined_to_a_fixed_match_are_found(spark):
+    rng = random.Random(6)
+    key = "".join(rng.choices(string.ascii_letters + string.digits, k=40))
+    access, digits = "AKIA" + "".join(rng.choices(string.ascii_uppercase, k=16)), "0f" * 16
+    texts = [f"{access}/{key}", f"see {key}-{digits}_{key} now", f"{digits}/{access}-{digits}", f"{key}_password=abcdefgh"]
+    docs = documents(spark, [(400 + i, t) for i, t in enumerate(texts)])
+    model = secrets.fit_randomness(docs)
+    clean = {r["doc_id"]: r["text"] for r in secrets.redact(docs, model).where("doc_id >= 400").collect()}
+    assert not any(s in t for s in (key, access, digits) for t in clean.values())
+    assert [(secrets.KINDS[k], texts[0][a:b]) for a, k, b in secrets.spans(texts[0], model)] == [
+        ("access", access), ("random", "/" + key)]
+
+
 def test_redaction_keeps_everything_else(spark):
     docs = documents(spark, [(300, "x password=abcdefgh y " + "0f" * 20 + " z"), (301, None), (302, "secret=" + "ab" * 20)])
     clean = {r["doc_id"]: r["text"] for r in secrets.redact(docs, NOTHING_RANDOM).collect()}
