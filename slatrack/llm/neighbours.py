@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 class NeighbourParams:
     """`pivots`: number of pivots, drawn from the vectors. `listed`: how many of
     them a vector lists (up to 255). `share`, `least`: share and least number
-    of a shard's vectors that are compared exactly. `shard`: vectors in a
+    of a shard's vectors, each of another key, that are compared exactly. `shard`: vectors in a
     shard. `queries`: queries that a task answers at once."""
 
     pivots: int = 256
@@ -36,8 +36,10 @@ class NeighbourParams:
 class PermutationIndex:
     """The inverted files of one shard, whose vectors are sorted by key."""
 
-    def __init__(self, vectors: np.ndarray, pivots: np.ndarray, params: NeighbourParams):
+    def __init__(self, keys: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, params: NeighbourParams):
         self.vectors, self.pivots, self.params = vectors, pivots, params
+        # The place where each key's vectors begin, and the number of each vector's key.
+        _, self.begins, self.owner = np.unique(keys, return_index=True, return_inverse=True)
         self.listed = min(params.listed, len(pivots))
         # files[p, v]: how early vector v lists pivot p; 0 if it doesn't.
         self.files = np.zeros((len(pivots), len(vectors)), np.uint8)
@@ -51,19 +53,25 @@ class PermutationIndex:
 
     def search(self, query: np.ndarray, listed: np.ndarray, own: np.ndarray, k: int
                ) -> tuple[np.ndarray, np.ndarray]:
-        """Places and inner products of the `k` nearest found, leaving out those in `own`."""
+        """Places and inner products of the `k` nearest keys found, leaving out the vectors in `own`.
+
+        A key counts once, by its nearest vector, however many it has.
+        """
         early = np.arange(self.listed, 0, -1, dtype=np.uint8)[:, None]
         # The footrule distance is a constant less twice this sum.
         agreement = np.minimum(self.files[listed], early).sum(axis=0, dtype=np.int32)
         agreement[own] = -1
         count = max(self.params.least, int(self.params.share * len(agreement)))
-        if count < len(agreement):
-            found = np.flatnonzero(agreement >= max(np.partition(agreement, -count)[-count], 0))
+        if count < len(self.begins):
+            by_key = np.maximum.reduceat(agreement, self.begins)
+            found = np.flatnonzero(agreement >= max(np.partition(by_key, -count)[-count], 0))
         else:
             found = np.flatnonzero(agreement >= 0)
         scores = (self.vectors[found] * query).sum(axis=1)
+        first = np.flatnonzero(np.diff(self.owner[found], prepend=-1))
+        scores = np.maximum.reduceat(scores, first) if len(first) else scores
         best = np.argsort(-scores, kind="stable")[:k]
-        return found[best], scores[best]
+        return found[first[best]], scores[best]
 
 
 def usable(vector: Column) -> Column:
@@ -99,7 +107,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_i
         values = np.asarray(table["vector"].combine_chunks().flatten()).reshape(len(table), -1)
         asks = np.asarray(table["asks"])
         held = keys[~asks]
-        index = PermutationIndex(values[~asks], pivots, params)
+        index = PermutationIndex(held, values[~asks], pivots, params)
         found: dict[str, list] = {"query_id": [], "key": [], "score": []}
         queries = values[asks]
         for q, vector, listed in zip(keys[asks], queries, index.order(queries), strict=True):

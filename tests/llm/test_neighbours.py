@@ -45,5 +45,17 @@ def test_odd_vectors_take_no_part(spark):
     assert sorted(map(tuple, found)) == [(0, 1, 1, 2.0), (0, 2, 9, -1.0)]
 
 
+def test_repeated_keys_hide_no_neighbours(spark):
+    vectors = np.random.default_rng(2).normal(size=(200, 8)).astype(np.float32)
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] * 2
+    near = exact(vectors.astype(float), 0, 20)
+    rows += [(near[0], vectors[near[0]].tolist())] * 60
+    for least in (50, 1500):  # fewer compared than the nearest key has vectors, and all
+        params = NeighbourParams(least=least, share=0.0, pivots=64, listed=32)
+        found = neighbours.nearest(table(spark, rows), F.col("vec_id") == 0, params=params).orderBy("rank").collect()
+        assert [r["rank"] for r in found] == list(range(1, 21))
+        assert len({r["vec_id"] for r in found} & set(near)) >= (20 if least > 200 else 15)
+
+
 def test_empty_table(spark):
     assert neighbours.nearest(table(spark, []), F.col("vec_id") == 0).collect() == []
