@@ -112,11 +112,25 @@ def find_benchmark_spans(docs: DataFrame, benchmark: DataFrame, key: str = "doc_
     is one window. Returns `key`, n_words, n_hit (words inside any occurrence
     of a window) and items (the sorted ids, as text, of the items whose windows
     occur). Null and empty texts have no words; empty items match nothing.
-    Rows of `docs` that share a key, null included, are reported as one
-    document. Repeated items count once, and an item without an id is searched
-    for but not listed.
+    Every row of `docs` has its own row in the result, also where keys are
+    repeated or null. Repeated items count once, and an item without an id is
+    searched for but not listed.
     """
-    tokens = docs.select(F.col(key).alias("key"), words(F.col(text)).alias("words"))
+    texts = docs.select(F.col(key).alias("id"), F.coalesce(_digest(text), F.lit("")).alias("digest"), text)
+    found = _spans_by_text(texts, benchmark, text, item_key, item_text, params).withColumnRenamed("digest", "found")
+    return texts.join(found, F.col("digest") == F.col("found")).select(
+        F.col("id").alias(key), "n_words", "n_hit", "items")
+
+
+def _digest(text: str) -> Column:
+    """What tells texts apart: their SHA-1 digest."""
+    return F.sha1(F.col(text).cast("binary"))
+
+
+def _spans_by_text(docs: DataFrame, benchmark: DataFrame, text: str, item_key: str, item_text: str,
+                   params: SpanParams) -> DataFrame:
+    """digest, n_words, n_hit, items: one row for each different text of `docs`, which has a `digest`."""
+    tokens = docs.select(F.col("digest").alias("key"), words(F.col(text)).alias("words"))
     counted = tokens.select("key", "words", F.size("words").alias("n_words"))
     items = (benchmark.select(F.col(item_key).cast("string").alias("item_id"),
                               words(F.col(item_text)).alias("words")).distinct()
@@ -133,7 +147,7 @@ def find_benchmark_spans(docs: DataFrame, benchmark: DataFrame, key: str = "doc_
                                        F.collect_set("hit").alias("hits"))
     covered = _extend(tokens, per_doc.where(F.size("hits") > 0).select("key", "hits"), items, params)
     return (per_doc.alias("d").join(covered.alias("c"), F.expr("d.key <=> c.key"), "left")
-            .select(F.col("d.key").alias(key), F.col("n_words").cast("long").alias("n_words"),
+            .select(F.col("d.key").alias("digest"), F.col("n_words").cast("long").alias("n_words"),
                     F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items")))
 
@@ -173,8 +187,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text",
     Texts are told apart by their SHA-1 digest, so repeated or missing ids do
     not matter.
     """
-    digest = F.sha1(F.col(text).cast("binary"))
-    found = find_benchmark_spans(docs.select(digest.alias("digest"), text).dropna(), benchmark,
-                                 key="digest", text=text, params=params)
+    digest = _digest(text)
+    found = _spans_by_text(docs.select(digest.alias("digest"), text).dropna(), benchmark, text,
+                           "item_id", "text", params)
     bad = found.where(contaminated(F.col("n_hit"), F.col("n_words"))).select("digest")
     return docs.join(bad, digest == bad["digest"], "left_anti")

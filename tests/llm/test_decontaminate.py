@@ -58,6 +58,16 @@ def test_spans_equal_brute_force(spark):
     assert sorted((r["doc_id"], r["n_words"], r["n_hit"], r["items"]) for r in found) == brute_force(docs, items)
 
 
+def test_rows_that_share_an_id_stay_apart(spark):
+    docs, items = made_up_tables()
+    docs = [(None if k % 2 else 7, t) for k, t in docs] + [(7, docs[3][1])] * 2
+    found = decontaminate.find_benchmark_spans(
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert (sorted((r["doc_id"] or 0, r["n_words"], r["n_hit"], r["items"]) for r in found)
+            == brute_force([(k or 0, t) for k, t in docs], items))
+
+
 def test_drop_contaminated_keeps_the_rest(spark):
     docs, items = made_up_tables()
     docs += docs[:5]
