@@ -18,6 +18,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 _CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 _REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
+_BASE = r"""(?is)<base\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 
 
 @dataclass(frozen=True)
@@ -40,28 +41,52 @@ def path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def without_dots(path: Column) -> Column:
+    """The path with its `.` and `..` segments followed."""
+    def follow(done: Column, part: Column) -> Column:
+        parent = F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))  # the first part is the root
+        return F.when(part == "..", parent).when(part == ".", done).otherwise(F.concat(done, F.array(part)))
+
+    parts = F.split(path, "/")
+    followed = F.aggregate(F.slice(parts, 2, F.size(parts)), F.slice(parts, 1, 1), follow)
+    return F.when(path.rlike(r"/\.\.?(/|$)"), F.array_join(followed, "/")).otherwise(path)
+
+
 def address(url: Column) -> Column:
-    """The URL without its scheme, fragment and closing slash: spellings of one page share it.
+    """The URL without its scheme, fragment, dot segments and closing slash: spellings of one page share it.
 
     Null for a URL without `://`.
     """
     query = F.regexp_extract(url, r"(?s)^[^#]*?(\?[^#]*)", 1)
-    whole = F.concat(host(url), F.regexp_replace(path(url), "/+$", ""), query)
+    whole = F.concat(host(url), F.regexp_replace(without_dots(path(url)), "/+$", ""), query)
     return F.when(F.instr(url, "://") > 0, whole)
 
 
+def resolve(base: Column, link: Column) -> Column:
+    """The URL that `link` means on a page at `base`; null for links such as `mailto:`."""
+    site = F.regexp_extract(base, r"(?s)^(.*?://[^/?#]*)", 1)
+    folder = F.concat(F.regexp_extract(path(base), r"(?s)^(.*)/", 1), F.lit("/"))
+    return (F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), link)
+            .when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.lit(None))
+            .when(link.startswith("//"), F.concat(F.lit("http:"), link))
+            .when(link.startswith("/"), F.concat(site, link))
+            .when(link.startswith("?"), F.concat(site, path(base), link))
+            .when((link == "") | link.startswith("#"), base)
+            .otherwise(F.concat(site, folder, link)))
+
+
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """a, b: addresses that a page's redirect or canonical link connects.
 
-    Links relative to the page's host are completed; other relative ones are skipped.
+    Relative links are completed from the page's URL, or from the base that the page names.
     """
-    own = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
     targets = F.filter(F.array(F.regexp_extract(html, _CANONICAL, 1), F.regexp_extract(html, _REFRESH, 1)),
                        lambda t: F.length(t) > 0)
-    found = pages.select(F.col(url).alias("from"), own.alias("own"), F.explode(targets).alias("to"))
-    full = (F.when(F.col("to").startswith("//"), F.concat(F.lit("http:"), F.col("to")))
-            .when(F.col("to").startswith("/"), F.concat("own", "to")).otherwise(F.col("to")))
-    return found.select(address(F.col("from")).alias("a"), address(full).alias("b")).dropna()
+    found = pages.select(F.col(url).alias("from"), F.regexp_extract(html, _BASE, 1).alias("base"),
+                         F.explode(targets).alias("to"))
+    base = F.coalesce(resolve(F.col("from"), F.col("base")), "from")
+    full = found.withColumn("base", base).select("from", resolve(F.col("base"), F.col("to")).alias("to"))
+    return full.select(address(F.col("from")).alias("a"), address(F.col("to")).alias("b")).dropna()
 
 
 def fitting_rule(host: Column, path: Column, rules: list[Rule]) -> Column:

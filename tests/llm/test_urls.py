@@ -49,5 +49,30 @@ def test_verdicts_reach_aliases(spark):
         "http://six.example/a": "allow", "http://six.example/b": "allow"}
 
 
+def test_relative_links_are_completed(spark):
+    link = "<link rel=canonical href='{}'>"
+    refresh = '<meta http-equiv="refresh" content="0; url={}">'
+    pages = [("http://a.example", "es/index.html", "a.example/es/index.html"),
+             ("http://a.example/x/y.html?q=/z", "../fr/./a.html", "a.example/fr/a.html"),
+             ("http://a.example/x/y", "?id=3", "a.example/x/y?id=3"), ("http://a.example/x/y", "../../../b/", "a.example/b"),
+             ("http://a.example/x/", "z?u=http://b.example/", "a.example/x/z?u=http://b.example/"),
+             ("http://a.example/x/y", "/v/../w", "a.example/w"), ("http://a.example/x", "//b.example/c", "b.example/c"),
+             ("http://a.example/x", "mailto:me@b.example", None)]
+    for form in (link, refresh):
+        for base, folder in (("", ""), ("<base href='/deep/er/'>", "deep")):
+            table = spark.createDataFrame([(u, base + form.format(t)) for u, t, _ in pages], "url string, html string")
+            found = {r["b"] for r in urls.page_links(table).collect()}
+            if not folder:
+                assert found == {b for _, _, b in pages if b}
+            else:
+                assert {"a.example/deep/er/es/index.html", "a.example/deep/fr/a.html", "a.example/deep/er?id=3"} <= found
+
+
+def test_a_relative_redirect_carries_its_verdict(spark):
+    found = judge(spark, [("http://seven.example/a/", '<meta http-equiv="refresh" content="0; url=b/c">'),
+                          ("http://seven.example/a/b/c", "<link rel=canonical href='http://bad.example/c'>")])
+    assert {r["verdict"] for r in found.values()} == {"block"}
+
+
 def test_empty_table(spark):
     assert judge(spark, []) == {}
