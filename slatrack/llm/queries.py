@@ -9,7 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slatrack.llm import decontaminate, jaccard, language, neighbours, packing, quality, secrets, toxicity, urls, warc
+from slatrack.llm import (
+    bestfit, decontaminate, filter_audit, jaccard, language, merkle, neighbours, packing, quality, secrets, toxicity, urls,
+    warc,
+)
+from slatrack.llm.components import stored
 from slatrack.llm.text import fold
 from slatrack.session import run_dir
 from slatrack.sources.tables import read_table
@@ -142,6 +146,58 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
                          "doc_tokens", "sequence_id", "offset")
 
 
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A hash tree over all documents, and a check of documents whose line breaks were deleted.
+
+    Half of the documents are altered after the manifest is made. Returns
+    doc_id, leaf, subroot (of its source), root, proof_sha256 (of the sibling
+    digests), folded_root (what the altered document and its proof lead to) and
+    verified (whether that is the root).
+    """
+    docs = read_table(spark, data_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    altered = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0) & F.col("text").contains("\n")
+    changed = merkle.leaf_digest(*(F.col(c) for c in fields[:-1]), F.replace("text", F.lit("\n"), F.lit("")))
+    made = merkle.dataset_manifest(docs, fields, keep=["doc_id", F.when(altered, changed).alias("changed")])
+    folded = merkle.fold_proof(F.coalesce("changed", "leaf"), F.col("proof"))
+    return made.select("doc_id", "leaf", "subroot", "root",
+                       F.sha2(merkle.proof_text(F.col("proof")), 256).alias("proof_sha256"),
+                       folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove from every source, in all 120 orders.
+
+    Filters: A too few words, B repetitive, C many capitals, D symbols, E a copy
+    of an earlier document. Returns part (the source), filter_order, step, kept,
+    removed, redundant, unique_fails, good_lost and toxic_lost (removed documents
+    of good quality, and toxic ones) and shapley.
+    """
+    text = F.coalesce("text", F.lit(""))
+    failures = dict(zip("ABCD", filter_audit.text_failures(F.col("text")).values(), strict=True))
+    docs = stored(read_table(spark, data_dir, "documents").select(
+        "doc_id", F.coalesce("source", F.lit("")).alias("part"), F.sha2(text, 256).alias("digest"),
+        *(c.alias(name) for name, c in failures.items())))
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    judged = filter_audit.later_copy(docs, "doc_id", "digest", name="E").join(labels, "doc_id", "left")
+    found = filter_audit.audit_filters(judged, "part", {name: F.col(name) for name in "ABCDE"},
+                                       {"good": F.col("good"), "toxic": F.col("toxic")})
+    return found.select("part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails",
+                        F.col("lost_good").alias("good_lost"), F.col("lost_toxic").alias("toxic_lost"), "shapley")
+
+
+def best_fit_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens in as few training sequences of 1024 as possible, whole where they fit.
+
+    Returns one row per piece: doc_id, piece, start, length, ids_crc32 (of its
+    ids), sequence_id and offset.
+    """
+    pieces = bestfit.pack_best_fit(read_table(spark, data_dir, "documents"))
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "sequence_id", "offset")
+
+
 def _with_holdout(spark: SparkSession, data_dir: str, folds: int, held: int,
                   columns: tuple[str, ...] = ()) -> DataFrame:
     """Documents with `held_out`, true for those in fold `held`."""
