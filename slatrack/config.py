@@ -128,4 +128,3 @@ class Limits:
     """Size guards for lookups that are shipped to every task."""
 
     max_keywords: int = 2_000
-    max_calendar_days: int = 366 * 400

@@ -36,6 +36,11 @@ def ratio_pct(num: Column, den: Column) -> Column:
     return F.when(den != 0, num.cast("double") / den.cast("double") * F.lit(100.0))
 
 
+def compliance_rate(met: Column, total: Column) -> Column:
+    """met / total * 100, rounded to one decimal by its exact binary value; 0 when total is 0."""
+    return F.coalesce(round_exact(ratio_pct(met, total)), F.lit(0.0))
+
+
 def pct(num: Column, den: Column, places: int = 1) -> Column:
     """num / den * 100 rounded half to even; 0 when den is 0."""
     return F.coalesce(round_half_even(ratio_pct(num, den), places), F.lit(0.0))

@@ -59,6 +59,17 @@ def parse_signed_amount(c: Column) -> Column:
     return F.coalesce(_money(c, "0-9.\\-"), F.lit(0).cast("decimal(18,2)"))
 
 
+def grouped_amount(c: Column) -> Column:
+    """The amount when dots and commas between groups of three digits separate thousands.
+
+    '46.124' is 46124 and '1.250.000' is 1250000. Any other text is read as
+    `parse_amount` reads it.
+    """
+    kept = F.regexp_replace(c, "[^0-9.,]", "")
+    whole = F.regexp_replace(kept, "[.,]", "").try_cast("decimal(38,2)")
+    return F.when(kept.rlike(r"^[0-9]{1,3}([.,][0-9]{3})+$"), whole).otherwise(parse_amount(c))
+
+
 def is_blank(c: Column) -> Column:
     """True for null text or text made only of white space."""
     return c.isNull() | (ustrip(c) == "")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from slatrack.config import SlaParams
 from slatrack.functions.dates import parse_day_first
 from slatrack.functions.sla import city_sla_metro, city_sla_simple
-from slatrack.functions.text import amount_number, is_blank
+from slatrack.functions.text import amount_number, grouped_amount, is_blank, parse_amount
 from slatrack.operators.metrics import is_met, is_missed, is_pending
 from slatrack.operators.prepare import (
     _MONTH_FORMS, has_any_value, has_order, parse_common, recorded_fields,
@@ -117,6 +117,18 @@ def late_rows_report(raw: DataFrame) -> DataFrame:
             .orderBy("landing_month", "lag_months"))
 
 
+def amount_reading_review(raw: DataFrame) -> DataFrame:
+    """Per load: its money total as typed, and with dots and commas read as thousands separators.
+
+    `changed` counts the kept rows whose two readings differ.
+    """
+    plain, grouped = parse_amount(F.col("amount")), grouped_amount(F.col("amount"))
+    return (raw.where(has_order(F.col("order_no"))).groupBy("load_id")
+            .agg(F.min("source_file").alias("source_file"), F.count("*").alias("rows"),
+                 F.count_if(plain != grouped).alias("changed"), F.sum(plain).cast("decimal(38,2)").alias("plain_total"),
+                 F.sum(grouped).cast("decimal(38,2)").alias("grouped_total")).orderBy("load_id"))
+
+
 def duplicate_rows_report(raw: DataFrame) -> DataFrame:
     """Per load with repeated sheet rows: rows, distinct rows, copies, all-identical.
 

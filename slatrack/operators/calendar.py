@@ -1,20 +1,21 @@
 """Holiday-aware business days.
 
-Business days in [start, end] = weekdays in that range (closed form) minus
-the weekday holidays in it. The holidays are turned into a prefix count,
-H(d) = number of weekday holidays on or before d, over the holiday span
-only; dates outside the span are clamped into it. H is one row per day of
-the span, checked against a size limit, and is broadcast to the join.
+Business days in [start, end] = weekdays in that range (closed form) minus the
+weekday holidays in it. For every month the calendar gives the number of
+weekday holidays before it and a bit for each of its holidays, so the holidays
+up to a date are one look-up and one bit count. Both lists are literals of the
+expression: nothing is joined, however many dates a row has.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slatrack.config import DEFAULT_HOLIDAYS, Limits
+from slatrack.config import DEFAULT_HOLIDAYS
 from slatrack.functions.dates import weekdays_between
 
 
@@ -27,68 +28,57 @@ def default_holiday_calendar(spark) -> DataFrame:
     return spark.createDataFrame(rows, "holiday date, name string")
 
 
+def _month(d: Column) -> Column:
+    return F.year(d) * 12 + F.month(d)
+
+
+def _bit(n: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), n)
+
+
+def _numbers(values: list[int]) -> Column:
+    """A constant array, which the optimiser reads from its text once."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
+
+
 class HolidayIndex:
-    """Prefix count of weekday holidays, as a small DataFrame plus its bounds.
+    """Weekday holidays by month, read once from a table of dates (`holiday`).
 
-    The weekday holidays are a bounded lookup (their span is checked against
-    `limits.max_calendar_days`), so the prefix table is built once on the
-    driver and shipped to every task as a broadcast.
+    Dates may repeat or be null. Outside the table's months only weekends are
+    non-working.
     """
 
-    def __init__(self, holidays: DataFrame, limits: Limits = Limits()):
-        spark = holidays.sparkSession
-        days = (holidays.select(F.to_date("holiday").alias("day"))
-                .where(F.col("day").isNotNull() & (F.weekday("day") < 5))
-                .distinct())
-        bounds = days.agg(F.min("day").alias("lo"), F.max("day").alias("hi"),
-                          F.count(F.lit(1)).alias("n")).first()
-        self.lo: dt.date | None = bounds["lo"]
-        self.hi: dt.date | None = bounds["hi"]
-        self.table: DataFrame | None = None
-        if self.lo is None:
-            return
-        span = (self.hi - self.lo).days + 2
-        if span > limits.max_calendar_days:
-            raise ValueError(f"holiday calendar spans {span} days, over {limits.max_calendar_days}")
-        marked = {r["day"] for r in days.collect()}
-        first = self.lo - dt.timedelta(days=1)
-        rows, count = [], 0
-        for i in range(span):
-            day = first + dt.timedelta(days=i)
-            count += day in marked
-            rows.append((day, count))
-        self.table = spark.createDataFrame(rows, "day date, holidays_to int")
-
-    def clamp(self, d: Column) -> Column:
-        return F.least(F.greatest(d, F.lit(self.lo - dt.timedelta(days=1))), F.lit(self.hi))
-
-    def attach(self, df: DataFrame, date_col: Column, out: str) -> DataFrame:
-        """Add column `out` = H(date_col), null when the date is null."""
-        if self.table is None:
-            return df.withColumn(out, F.when(date_col.isNotNull(), F.lit(0)))
-        key = f"{out}__day"
-        lookup = F.broadcast(self.table.select(F.col("day").alias(key), F.col("holidays_to").alias(out)))
-        return (df.withColumn(key, self.clamp(date_col))
-                .join(lookup, key, "left")
-                .drop(key))
+    def __init__(self, holidays: DataFrame):
+        day = F.to_date("holiday")
+        bit = _bit(F.dayofmonth(day) - 1)
+        months = dict(holidays.where(day.isNotNull() & (F.weekday(day) < 5))
+                      .groupBy(_month(day)).agg(F.bit_or(bit)).collect())  # at most twelve rows a year
+        self.first = min(months, default=0)
+        bits = [months.get(m, 0) for m in range(self.first, max(months, default=0) + 1)]
+        # One more month on either side stands for all dates beyond.
+        self.bits = [0, *bits, 0]
+        self.before = [0, 0, *accumulate(b.bit_count() for b in bits)]
+
+    def up_to(self, d: Column) -> Column:
+        """Weekday holidays on or before a date; null for a null date."""
+        at = F.least(F.greatest(_month(d) - self.first + 2, F.lit(1)), F.lit(len(self.bits)))
+        days = _bit(F.dayofmonth(d)) - 1
+        marked = F.element_at(_numbers(self.bits), at)
+        return (F.element_at(_numbers(self.before), at) + F.bit_count(marked.bitwiseAND(days))).cast("int")
+
+
+def business_days(index: HolidayIndex, start: Column, end: Column) -> Column:
+    """Business days from one date to another, both included.
+
+    Times of day are ignored; null when either is null, 0 when the end precedes
+    the start.
+    """
+    s, e = F.to_date(start), F.to_date(end)
+    holidays = index.up_to(e) - index.up_to(F.date_sub(s, 1))
+    return F.when(e < s, F.lit(0)).otherwise(weekdays_between(s, e) - holidays).cast("int")
 
 
 def with_business_days(df: DataFrame, index: HolidayIndex, start: str,
                        ends: dict[str, str]) -> DataFrame:
-    """Add, for each `out: end` pair, business days from `start` to `end`.
-
-    Both ends are included and time of day is ignored; null when either
-    date is null, 0 when the end precedes the start.
-    """
-    s = F.to_date(F.col(start))
-    work = index.attach(df, F.date_sub(s, 1), "_h_start")
-    for out, end in ends.items():
-        work = index.attach(work, F.to_date(F.col(end)), f"_h_{out}")
-    for out, end in ends.items():
-        e = F.to_date(F.col(end))
-        work = work.withColumn(
-            out,
-            F.when(s.isNull() | e.isNull(), F.lit(None).cast("int"))
-            .when(e < s, F.lit(0))
-            .otherwise(weekdays_between(s, e) - (F.col(f"_h_{out}") - F.col("_h_start"))))
-    return work.drop("_h_start", *[f"_h_{o}" for o in ends])
+    """Add, for each `out: end` pair, the business days from `start` to `end`."""
+    return df.withColumns({out: business_days(index, F.col(start), F.col(end)) for out, end in ends.items()})

@@ -1,10 +1,9 @@
 """Alerts and recommendations as a findings table.
 
-Every rule reads one "facts" row: the headline indicators (one
-aggregation), the carriers under the minimum rate and the most blamed area
-(each a scalar subquery over its own aggregate). A rule is a condition and
-a finding struct over that row, so a single rule costs the scans it needs
-and all rules together cost three scans, however many rules there are.
+Every rule reads one "facts" row: the headline indicators, the carriers under
+the minimum rate and the most blamed area. Grouping sets count all rows, each
+carrier and each area in one scan. A rule is a condition and a finding struct
+over that row, so all rules together cost one scan, however many there are.
 Each rule yields zero or one row; empty input yields no findings.
 """
 
@@ -17,46 +16,37 @@ from pyspark.sql import functions as F
 
 from slatrack.config import AlertParams
 from slatrack.functions.rounding import ratio_pct, round_half_even
-from slatrack.operators.metrics import area_distribution, is_met, kpi_aggregates, kpi_values
+from slatrack.operators.metrics import kpi_aggregates, kpi_values
 
 FINDING_COLUMNS = ("rule", "severity", "subject", "value", "threshold", "message")
 
 Rule = Callable[[AlertParams], tuple[Column, Column]]
 
 
-def carrier_rates(prepared: DataFrame) -> DataFrame:
-    """Unrounded compliance rate per exact carrier text."""
-    return (prepared.where(F.col("carrier").isNotNull()).groupBy("carrier")
-            .agg(F.count(F.lit(1)).alias("total"), F.count_if(is_met()).alias("met"))
-            .withColumn("rate", ratio_pct(F.col("met"), F.col("total"))))
-
-
 def facts(prepared: DataFrame, params: AlertParams = AlertParams(),
           needs: frozenset[str] = frozenset({"kpis", "low", "top_area"})) -> DataFrame:
     """One row of the facts the rules read; `needs` names the parts to compute.
 
-    `kpis`: the headline indicators (one aggregation). `low`: (n, names) of
-    carriers under the minimum rate, names in key order. `top_area`: (area,
-    n, all misses) of the largest miss group (ties to the smaller area, a
-    missing area last), null without misses. The last two are scalar subqueries over
-    their own aggregates.
+    `kpis`: the headline indicators. `low`: (n, names) of carriers under the
+    minimum rate, names in key order. `top_area`: (area, n, all misses) of the
+    largest miss group (ties to the smaller area, a missing area last), null
+    without misses.
     """
-    if "kpis" in needs:
-        row = prepared.agg(*kpi_aggregates()).select(*kpi_values())
-    else:
-        row = prepared.sparkSession.range(1).select()
-    extra = {}
-    if "low" in needs:
-        low = (carrier_rates(prepared).where(F.col("rate") < params.min_carrier_rate)
-               .agg(F.struct(F.count(F.lit(1)).alias("n"),
-                             F.array_join(F.array_sort(F.collect_list("carrier")), ", ").alias("names"))))
-        extra["low"] = low.scalar()
-    if "top_area" in needs:
-        order = F.struct((-F.col("n")).alias("less"), F.col("area").isNull().alias("unnamed"), "area")
-        top = area_distribution(prepared).agg(F.min(order).alias("top"), F.sum("n").alias("missed"))
-        extra["top_area"] = top.select(F.when(F.col("top").isNotNull(), F.struct(
-            "top.area", (-F.col("top.less")).alias("n"), "missed"))).scalar()
-    return row.withColumns(extra) if extra else row
+    sets = [[c for c in ("carrier", "area") if c == {"low": "carrier", "top_area": "area"}.get(n)]
+            for n in ("kpis", "low", "top_area") if n in needs or n == "kpis" and "top_area" in needs]
+    groups = prepared.groupingSets(sets, "carrier", "area").agg(
+        *kpi_aggregates(), F.grouping("carrier").alias("all_carriers"), F.grouping("area").alias("all_areas"))
+    by_carrier, by_area = F.col("all_carriers") == 0, F.col("all_areas") == 0
+    low = by_carrier & F.col("carrier").isNotNull() & (
+        ratio_pct(F.col("met"), F.col("total")) < params.min_carrier_rate)
+    area = F.struct((-F.col("missed")).alias("less"), F.col("area").isNull().alias("unnamed"), "area")
+    row = groups.agg(
+        F.max(F.when(~by_carrier & ~by_area, F.struct(*kpi_values()))).alias("all"),
+        F.struct(F.count_if(low).alias("n"), F.array_join(
+            F.array_sort(F.collect_list(F.when(low, F.col("carrier")))), ", ").alias("names")).alias("low"),
+        F.min(F.when(by_area & (F.col("missed") > 0), area)).alias("top"))
+    top = F.struct("top.area", (-F.col("top.less")).alias("n"), "all.missed")
+    return row.select("all.*", "low", F.when(F.col("top").isNotNull(), top).alias("top_area"))
 
 
 def _finding(rule: str, severity: Column | str, subject: Column | None, value: Column,

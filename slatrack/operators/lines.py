@@ -9,7 +9,9 @@ order or in batches and give the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slatrack.functions.text import ustrip
@@ -64,3 +66,45 @@ def merge_lines(current: DataFrame, batch: DataFrame) -> DataFrame:
                           (F.coalesce("v_a", F.lit(0)) + F.coalesce("v_b", F.lit(0))).alias("versions"))
             .select(*LINE_KEY, "w.load_id", "w.row_idx", "w.landed_at", "w.delivered_on", "w.status",
                     F.col("versions").cast("bigint").alias("versions")))
+
+
+def current_rows(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The landed row that holds for each line today, with `columns` of it.
+
+    The same winner as in `current_lines`, in the landed layout, so that it can
+    be cleaned and measured like any landed row.
+    """
+    order = ("landed_at", "load_id", "row_idx")
+    rest = [c for c in columns if c not in (*LINE_KEY, *order)]
+    winner = F.max(F.struct(*order, *rest)).alias("w")
+    return line_versions(raw).groupBy(*LINE_KEY).agg(winner).select(*LINE_KEY, "w.*")
+
+
+def line_history(raw: DataFrame) -> DataFrame:
+    """How each line's delivery date and status changed across uploads.
+
+    Neighbouring versions with the same texts are one state; a state that comes
+    back later is a new one. One row per state: state_no (from 1), delivered_on,
+    status, valid_from (the landing of its first version), valid_to (of the
+    next state, null for the last) and versions. All steps share one shuffle by
+    line, whose rows may spill to disk while they are sorted.
+    """
+    values, place = F.struct("delivered_on", "status"), F.struct("load_id", "row_idx")
+    line = Window.partitionBy(*LINE_KEY)
+    order = line.orderBy("landed_at", "load_id", "row_idx", "delivered_on", "status")
+    versions = (line_versions(raw).select(*LINE_KEY, "landed_at", "load_id", "row_idx", "delivered_on", "status")
+                .withColumn("next", F.lead(place).over(order))
+                .where(~F.col("next").eqNullSafe(place)))  # of re-sent copies the last stays
+    changed = versions.withColumn("changed", (~F.lag(values).over(order).eqNullSafe(values)).cast("int"))
+    states = (changed.withColumn("state_no", F.sum("changed").over(order).cast("int"))
+              .groupBy(*LINE_KEY, "state_no")
+              .agg(F.first("delivered_on").alias("delivered_on"), F.first("status").alias("status"),
+                   F.min("landed_at").alias("valid_from"), F.count("*").alias("versions")))
+    return states.select(*LINE_KEY, "state_no", "delivered_on", "status", "valid_from",
+                         F.lead("valid_from").over(line.orderBy("state_no")).alias("valid_to"), "versions")
+
+
+def lines_at(history: DataFrame, moment: Column) -> DataFrame:
+    """The state of every line at a moment: what had landed by then, unless replaced by then."""
+    valid = (F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (F.col("valid_to") > moment))
+    return history.where(valid).select(*LINE_KEY, "delivered_on", "status")

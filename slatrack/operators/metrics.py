@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slatrack import config as cfg
-from slatrack.functions.rounding import mean_or_zero, pct, ratio_pct, round_exact, round_half_even
-
+from slatrack.functions.rounding import compliance_rate, mean_or_zero, pct, ratio_pct, round_half_even
+from slatrack.operators.running import in_ranges, running_sums
 
 
 def is_met() -> Column:
@@ -63,7 +63,7 @@ def kpi_values(prefix: str = "") -> list[Column]:
         c("met").cast("bigint").alias("met"),
         c("missed").cast("bigint").alias("missed"),
         c("pending").cast("bigint").alias("pending"),
-        pct(c("met"), c("total")).alias("rate"),
+        compliance_rate(c("met"), c("total")).alias("rate"),
         c("dispatch_late").cast("bigint").alias("dispatch_late"),
         mean_or_zero(c("dispatch_sum"), c("dispatch_late")).alias("dispatch_mean"),
         c("delivery_late").cast("bigint").alias("delivery_late"),
@@ -78,9 +78,7 @@ def kpis(prepared: DataFrame) -> DataFrame:
     value. The means are over positive deviations only, rounded half to even.
     Empty input gives zeros.
     """
-    rate = F.coalesce(round_exact(ratio_pct(F.col("met"), F.col("total"))), F.lit(0.0))
-    sums = prepared.agg(*kpi_aggregates())
-    return sums.select(*kpi_values(), rate.alias("exact_rate")).withColumn("rate", F.col("exact_rate")).drop("exact_rate")
+    return prepared.agg(*kpi_aggregates()).select(*kpi_values())
 
 
 def kpis_by(prepared: DataFrame, *keys: str) -> DataFrame:
@@ -263,21 +261,16 @@ def cause_pareto(prepared: DataFrame) -> DataFrame:
     """Pareto table of miss causes with rounded shares and their running sum.
 
     The running sum adds the rounded shares as whole tenths, so it may end
-    at 99.9 or 100.1. The window runs over the aggregated causes (one row per
-    distinct cause), never over shipment rows.
+    at 99.9 or 100.1. Causes are free text and may be many, so they are ranked
+    in ranges over all tasks.
     """
     causes = (prepared.where(is_missed() & F.col("cause").isNotNull()).groupBy("cause")
               .agg(F.count(F.lit(1)).alias("n")))
-    order = Window.orderBy(F.desc("n"), F.asc("cause"))
-    total = F.sum("n").over(Window.partitionBy())
-    tenths = F.rint(ratio_pct(F.col("n"), F.col("n_all")) * 10).cast("bigint")
-    return (causes.withColumn("n_all", total)
-            .withColumn("tenths", tenths)
-            .select(F.row_number().over(order).cast("int").alias("rank"), "cause", "n",
-                    (F.col("tenths") / 10.0).alias("share"),
-                    (F.sum("tenths").over(order.rowsBetween(Window.unboundedPreceding, 0)) / 10.0)
-                    .alias("cumulative"))
-            .orderBy("rank"))
+    placed = in_ranges(causes, F.desc("n"), F.asc("cause"))
+    share = F.rint(ratio_pct(F.col("n"), placed.agg(F.sum("n")).scalar()) * 10).cast("bigint")
+    ranked = running_sums(placed.withColumn("tenths", share), {"rank": F.lit(1), "up_to": F.col("tenths")})
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "cause", "n", (F.col("tenths") / 10.0).alias("share"),
+                         (F.col("up_to") / 10.0).alias("cumulative")).orderBy("rank")
 
 
 def top_cause(prepared: DataFrame) -> DataFrame:

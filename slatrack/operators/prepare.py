@@ -7,8 +7,7 @@ Two profiles share the same cleaning:
 * `computed` (the documented rules): holiday-aware business days, the
   metro-zone SLA, and status and blame derived from the deviations.
 
-Both are narrow projections over the landed rows: no shuffle, apart from
-the broadcast holiday lookup of `computed`.
+Both are narrow projections over the landed rows: no shuffle and no join.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatrack import config as cfg
-from slatrack.config import Limits, SlaParams
+from slatrack.config import SlaParams
 from slatrack.functions.dates import calendar_days, parse_day_first
 from slatrack.functions.sla import (
     city_sla_metro, city_sla_simple, delivery_deviation, derive_area, derive_status,
@@ -86,16 +85,30 @@ def month_label_filled(label: Column, sold_at: Column) -> Column:
     return F.coalesce(label, F.when(m.isNotNull(), F.element_at(_month_titles(), m)))
 
 
+def lacks(df: DataFrame, *columns: str) -> Column:
+    """True for rows whose source has none of these sheet columns.
+
+    Sources that differ mark theirs in `has_<column>`; without that mark, a
+    column is there.
+    """
+    marks = [f"has_{c}" for c in columns]
+    if not set(marks) <= set(df.columns):
+        return F.lit(False)
+    return ~F.greatest(*(F.col(m) for m in marks)) if len(marks) > 1 else ~F.col(marks[0])
+
+
 def clean(raw: DataFrame) -> DataFrame:
     """Keep cleanable rows and parse the fields both profiles share.
 
     Adds order_no (stripped), sold_at, dispatched_at, delivered_at; keeps
     all landed columns, so later steps can still see the typed text. A sheet
-    column that the table lacks is null; without order numbers, every row that
-    isn't empty is kept.
+    column that the table lacks is null and marked as missing; without order
+    numbers, every row that isn't empty is kept.
     """
     present = [c for c in cfg.SHEET_COLUMNS if c in raw.columns]
     absent = {c: F.lit(None).cast("string") for c in cfg.SHEET_COLUMNS if c not in present}
+    if absent:
+        absent |= {f"has_{c}": F.lit(c in present) for c in cfg.SHEET_COLUMNS}
     rows = raw.where(kept(raw) if "order_no" in present else has_any_value(present))
     return parse_common(rows.withColumns(absent) if absent else rows)
 
@@ -114,7 +127,12 @@ def parse_common(raw: DataFrame) -> DataFrame:
 
 def recorded_fields(cleaned: DataFrame, core_keywords: Sequence[str],
                     params: SlaParams = SlaParams()) -> DataFrame:
-    """Add the recorded-profile fields to cleaned rows (landed text kept as *_text)."""
+    """Add the recorded-profile fields to cleaned rows (landed text kept as *_text).
+
+    Where a source has neither a month nor a sale date, every row counts as
+    January; where it names no blamed area or no cause, these are empty.
+    """
+    undated = lacks(cleaned, "month_label", "sold_on")
     df = cleaned.withColumns({
         "month_text": F.col("month_label"),
         "status_text": F.col("status"),
@@ -124,8 +142,10 @@ def recorded_fields(cleaned: DataFrame, core_keywords: Sequence[str],
         "status_stripped": ustrip(F.col("status")),
     })
     df = df.withColumns({
-        "month_no": month_number(F.col("month_text"), F.col("sold_at")),
-        "month_label": month_label_filled(F.col("month_text"), F.col("sold_at")),
+        "month_no": F.when(undated, 1).otherwise(month_number(F.col("month_text"), F.col("sold_at"))),
+        "month_label": F.when(undated, cfg.MONTHS_ES[0].capitalize()).otherwise(
+            month_label_filled(F.col("month_text"), F.col("sold_at"))),
+        "cause": F.when(lacks(cleaned, "cause"), "").otherwise(F.col("cause")),
         "amount": parse_amount(F.col("amount_text")),
         "cost_gap": parse_signed_amount(F.col("cost_gap_text")),
         "dispatch_days": calendar_days(F.col("sold_at"), F.col("dispatched_at")),
@@ -136,7 +156,8 @@ def recorded_fields(cleaned: DataFrame, core_keywords: Sequence[str],
     return df.withColumns({
         "delivery_dev": F.greatest(F.col("delivery_days") - F.col("sla_days"), F.lit(0)),
         "dispatch_dev": dispatch_deviation(F.col("dispatch_days"), params.warehouse_days),
-        "area": normalize_area(F.col("area_text"), F.col("status")),
+        "area": F.when(lacks(cleaned, "area", "area_alt"), "").otherwise(
+            normalize_area(F.col("area_text"), F.col("status"))),
     })
 
 
@@ -170,7 +191,7 @@ def computed_fields(cleaned: DataFrame, index: HolidayIndex, metro_keywords: Seq
 
 
 def prepare_computed(raw: DataFrame, holidays: DataFrame, keywords: Sequence[str],
-                     params: SlaParams = SlaParams(), limits: Limits = Limits()) -> DataFrame:
+                     params: SlaParams = SlaParams()) -> DataFrame:
     """Prepared table of the computed profile, one row per kept landed row."""
-    index = HolidayIndex(holidays, limits)
+    index = HolidayIndex(holidays)
     return computed_fields(clean(raw), index, keywords, params).select(*COMPUTED_COLUMNS)

@@ -69,7 +69,7 @@ def missed_detail(prepared: DataFrame, city: str | None = None, area: str | None
     return out.where(F.col("delivery_dev") >= floor)
 
 
-def drill_down(prepared: DataFrame, filters: dict[str, str]) -> DataFrame:
+def drill_down(prepared: DataFrame, filters: dict[str, str | None]) -> DataFrame:
     """Rows behind one bar: every row whose columns equal the given texts.
 
     A filter whose value is None is ignored; a null column value never

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from slatrack.config import SlaParams
 from slatrack.functions.rounding import pct
 from slatrack.functions.text import row_key
-from slatrack.operators import approx, audit, findings, lines, metrics, select
+from slatrack.operators import approx, audit, findings, lines, metrics, orders, select, spellings
 from slatrack.operators.calendar import HolidayIndex
 from slatrack.operators.prepare import (
     COMPUTED_COLUMNS, clean, computed_fields, prepare_recorded, recorded_fields,
 )
 from slatrack.operators.prepare import parse_common
-from slatrack.plans import reports
+from slatrack.plans import reports, uploads
 from slatrack.session import run_dir
 from slatrack.sources import sheets, tables, workbooks
 from slatrack.sources.tables import keyword_list
@@ -39,6 +39,10 @@ AMOUNT_LO, AMOUNT_HI = 50_000, 200_000
 DRILL_COLUMN, DRILL_VALUE = "carrier", "TransCóndor"
 # Missed-shipment extract parameters.
 EXTRACT_CITY, EXTRACT_AREA, EXTRACT_MIN_DEV = "Altavera", "Transporte", 2
+# Bar whose rows are exported.
+EXPORT_FILTERS = {"city": "Altavera", "area": "Transporte", "carrier": None}
+# Layout of workbooks that are loaded without detection.
+FIXED_SHEET, FIXED_HEADER_ROW = "Base Ventas", 2
 # Rows shown per load in the preview.
 PREVIEW_ROWS = 5
 # Columns joined into the row-matching key.
@@ -245,7 +249,7 @@ def value_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def by_city_computed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-city compliance under business days, holidays and metro-zone SLA."""
-    p = prepare_shipments_computed(spark, data_dir)
+    p = prepared_computed(spark, data_dir)
     return (p.where(F.col("city").isNotNull()).groupBy("city")
             .agg(F.count(F.lit(1)).alias("total"), F.count_if(metrics.is_met()).alias("met"),
                  F.count_if(metrics.is_missed()).alias("missed"),
@@ -391,6 +395,32 @@ def upsert_shipment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return written(lines.current_lines(tables.shipment_rows(spark, data_dir)), "current_lines")
 
 
+def shipment_line_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each line's delivery date and status changed across uploads, as a written table."""
+    return written(lines.line_history(tables.shipment_rows(spark, data_dir)), "line_history")
+
+
+def overdue_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines still undelivered past their service level, in business days."""
+    return orders.overdue_lines(tables.shipment_rows(spark, data_dir),
+                                HolidayIndex(tables.holiday_calendar(spark, data_dir)), all_keywords(spark, data_dir))
+
+
+def order_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole orders: lines, deliveries, status and value, from each line's latest upload."""
+    return orders.order_fulfilment(tables.shipment_rows(spark, data_dir), core_keywords(spark, data_dir))
+
+
+def canonical_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a city, carrier, customer, category or cause, with the common one."""
+    return spellings.canonical_spellings(prepared(spark, data_dir))
+
+
+def amount_reading_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money total per landed file, as typed and with thousands separators."""
+    return audit.amount_reading_review(tables.shipment_rows(spark, data_dir))
+
+
 # --- sketches ----------------------------------------------------------------
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -415,6 +445,12 @@ def ingest_sheet_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return written(sheets.ingest_sheet_cells(tables.sheet_cells(spark, data_dir)), "sheet_rows")
 
 
+def ingest_fixed_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell of the sheets of one known layout, with its header text, as a written table."""
+    cells = sheets.fixed_header_cells(tables.sheet_cells(spark, data_dir), FIXED_SHEET, FIXED_HEADER_ROW)
+    return written(cells.drop("file_path"), "fixed_header_cells")
+
+
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sheets of each landed workbook with sizes, header cells and the data-sheet flag."""
     return sheets.source_profile(tables.sheet_cells(spark, data_dir))
@@ -437,9 +473,23 @@ def workbook_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per sheet row of every landed workbook file, and one per unreadable file with its error."""
-    files = tables.workbook_files(spark, data_dir).select(
+    return workbooks.decode_workbooks(landed_files(spark, data_dir))
+
+
+def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Path and bytes of every landed workbook file."""
+    return tables.workbook_files(spark, data_dir).select(
         F.col("file_path").alias("path"), F.unbase64("content").alias("content"))
-    return workbooks.decode_workbooks(files)
+
+
+def prepare_workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded-profile prepared rows of every landed workbook file, whatever columns it lacks.
+
+    Written together with a table of the files that could not be read.
+    """
+    paths = uploads.load_workbooks(landed_files(spark, data_dir), core_keywords(spark, data_dir),
+                                   run_dir(spark, "uploads"))
+    return spark.read.parquet(paths["prepared"])
 
 
 # --- report sinks --------------------------------------------------------------
@@ -463,3 +513,9 @@ def write_missed_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     path = reports.write_missed_extract(prepared(spark, data_dir), run_dir(spark, "missed_extract"),
                                         EXTRACT_CITY, EXTRACT_AREA, EXTRACT_MIN_DEV)
     return spark.read.parquet(path)
+
+
+def write_drill_down(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every row and column behind one bar; return the rows as written."""
+    return spark.read.parquet(reports.write_drill_down(prepared(spark, data_dir), EXPORT_FILTERS,
+                                                       run_dir(spark, "drill_down")))

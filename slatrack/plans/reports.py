@@ -12,9 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slatrack.functions.rounding import mean_or_zero, pct, round_half_even
+from slatrack.functions.rounding import compliance_rate, mean_or_zero, round_half_even
 from slatrack.operators import metrics
-from slatrack.operators.select import DRILL_COLUMNS, display_labels, drill_down, missed_detail
+from slatrack.operators.select import display_labels, drill_down, missed_detail
 
 
 def _write(df: DataFrame, path: str, fmt: str = "parquet") -> str:
@@ -55,8 +55,8 @@ def summary_table(prepared: DataFrame, selection: Column) -> DataFrame:
     """
     sel = F.coalesce(selection, F.lit(False))
     a = prepared.agg(*_scope_aggregates(sel))
-    s_rate = pct(F.col("s_met"), F.col("s_orders"))
-    g_rate = pct(F.col("g_met"), F.col("g_orders"))
+    s_rate = compliance_rate(F.col("s_met"), F.col("s_orders"))
+    g_rate = compliance_rate(F.col("g_met"), F.col("g_orders"))
     none = F.lit(None).cast("double")
 
     def row(metric: str, value: Column, delta: Column) -> Column:
@@ -85,7 +85,8 @@ def comparison_table(prepared: DataFrame, selection: Column) -> DataFrame:
 
     rows = F.array(
         row("orders", F.col("s_orders"), F.col("g_orders")),
-        row("compliance_rate", pct(F.col("s_met"), F.col("s_orders")), pct(F.col("g_met"), F.col("g_orders"))),
+        row("compliance_rate", compliance_rate(F.col("s_met"), F.col("s_orders")),
+            compliance_rate(F.col("g_met"), F.col("g_orders"))),
         row("mean_delivery_dev", mean_or_zero(F.col("s_late_sum"), F.col("s_late")),
             mean_or_zero(F.col("g_late_sum"), F.col("g_late"))),
     )
@@ -137,8 +138,8 @@ def write_missed_extract(prepared: DataFrame, out_dir: str, city: str | None = N
     return _write(extract, os.path.join(out_dir, "missed"), fmt)
 
 
-def write_drill_down(prepared: DataFrame, filters: dict[str, str], out_dir: str, fmt: str = "parquet",
+def write_drill_down(prepared: DataFrame, filters: dict[str, str | None], out_dir: str, fmt: str = "parquet",
                      labels: dict[str, str] | None = None) -> str:
-    """Write the rows behind one bar of a breakdown, as `drill_down` selects them; no row cap."""
-    rows = drill_down(prepared, filters).select(*DRILL_COLUMNS)
+    """Write the rows behind one bar of a breakdown, as `drill_down` selects them: all columns, no row cap."""
+    rows = drill_down(prepared, filters)
     return _write(display_labels(rows, labels) if labels else rows, os.path.join(out_dir, "drill_down"), fmt)

@@ -1,5 +1,5 @@
 -- Every alert and recommendation in one table.
-WITH k AS (SELECT count(*) AS total, count_if(status = 'PTE') AS pending, CASE WHEN count(*) = 0 THEN 0.0 ELSE round_even(count_if(status = 'Cumple')::DOUBLE / count(*) * 100 * 10, 0) / 10 END AS rate, coalesce(round_even(avg(delivery_dev) FILTER (WHERE delivery_dev > 0) * 10, 0) / 10, 0.0) AS delivery_mean FROM prepared_recorded),
+WITH k AS (SELECT count(*) AS total, count_if(status = 'PTE') AS pending, CASE WHEN count(*) = 0 THEN 0.0 ELSE printf('%.1f', count_if(status = 'Cumple')::DOUBLE / count(*) * 100)::DOUBLE END AS rate, coalesce(round_even(avg(delivery_dev) FILTER (WHERE delivery_dev > 0) * 10, 0) / 10, 0.0) AS delivery_mean FROM prepared_recorded),
 c AS (
     SELECT carrier, count_if(status = 'Cumple')::DOUBLE / count(*) * 100 AS rate
     FROM prepared_recorded WHERE carrier IS NOT NULL GROUP BY carrier

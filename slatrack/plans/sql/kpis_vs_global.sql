@@ -11,7 +11,7 @@ k AS (
            count_if(p.status = 'No cumple')::BIGINT AS missed,
            count_if(p.status = 'PTE')::BIGINT AS pending,
            CASE WHEN count(p.load_id) = 0 THEN 0.0
-                ELSE round_even(count_if(p.status = 'Cumple')::DOUBLE / count(p.load_id) * 100 * 10, 0) / 10 END AS rate,
+                ELSE printf('%.1f', count_if(p.status = 'Cumple')::DOUBLE / count(p.load_id) * 100)::DOUBLE END AS rate,
            count_if(p.dispatch_dev > 0)::BIGINT AS dispatch_late,
            coalesce(round_even(avg(p.dispatch_dev) FILTER (WHERE p.dispatch_dev > 0) * 10, 0) / 10, 0.0) AS dispatch_mean,
            count_if(p.delivery_dev > 0)::BIGINT AS delivery_late,

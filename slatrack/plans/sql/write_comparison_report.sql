@@ -10,7 +10,7 @@ WITH a AS (
 SELECT 'orders' AS metric, s_orders::DOUBLE AS selected, g_orders::DOUBLE AS overall FROM a
 UNION ALL
 SELECT 'compliance_rate',
-       CASE WHEN s_orders = 0 THEN 0.0 ELSE round_even(s_met::DOUBLE / s_orders * 100 * 10, 0) / 10 END,
-       CASE WHEN g_orders = 0 THEN 0.0 ELSE round_even(g_met::DOUBLE / g_orders * 100 * 10, 0) / 10 END FROM a
+       CASE WHEN s_orders = 0 THEN 0.0 ELSE printf('%.1f', s_met::DOUBLE / s_orders * 100)::DOUBLE END,
+       CASE WHEN g_orders = 0 THEN 0.0 ELSE printf('%.1f', g_met::DOUBLE / g_orders * 100)::DOUBLE END FROM a
 UNION ALL
 SELECT 'mean_delivery_dev', coalesce(round_even(s_mean * 10, 0) / 10, 0.0), coalesce(round_even(g_mean * 10, 0) / 10, 0.0) FROM a

@@ -11,8 +11,8 @@ WITH a AS (
 ),
 r AS (
     SELECT *,
-           CASE WHEN s_orders = 0 THEN 0.0 ELSE round_even(s_met::DOUBLE / s_orders * 100 * 10, 0) / 10 END AS s_rate,
-           CASE WHEN g_orders = 0 THEN 0.0 ELSE round_even(g_met::DOUBLE / g_orders * 100 * 10, 0) / 10 END AS g_rate
+           CASE WHEN s_orders = 0 THEN 0.0 ELSE printf('%.1f', s_met::DOUBLE / s_orders * 100)::DOUBLE END AS s_rate,
+           CASE WHEN g_orders = 0 THEN 0.0 ELSE printf('%.1f', g_met::DOUBLE / g_orders * 100)::DOUBLE END AS g_rate
     FROM a
 )
 SELECT 'orders' AS metric, s_orders::DOUBLE AS value, (s_orders - g_orders)::DOUBLE AS delta FROM r

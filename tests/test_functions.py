@@ -116,3 +116,22 @@ def test_round_exact_follows_the_binary_value(spark):
     values = [k / n * 100 for n in (16, 2000, 7, 1999) for k in range(0, n + 1, max(1, n // 400))]
     rows = spark.createDataFrame([(v,) for v in values], "x double").select("x", round_exact(F.col("x")).alias("r"))
     assert all(r["r"] == round(r["x"], 1) for r in rows.collect())
+
+
+def test_headline_rates_round_by_their_exact_value(spark):
+    # 3 of 2000 is stored a little below 0.15, and 1 of 16 is a true tie.
+    from slatrack.functions.rounding import compliance_rate
+    from slatrack.operators.findings import recommend_compliance
+    from slatrack.operators.metrics import kpis_by, kpis_vs_global
+    from slatrack.plans.reports import comparison_table, summary_table
+
+    rows = (spark.range(2000).withColumns({
+        "status": F.when(F.col("id") < 3, "Cumple").otherwise("PTE"), "dispatch_dev": F.lit(0), "delivery_dev": F.lit(0),
+        "carrier": F.lit("a"), "city": F.lit("b"), "area": F.lit(""), "amount": F.lit(1)}))
+    every = F.lit(True)
+    assert kpis_by(rows, "carrier").first()["rate"] == 0.1
+    assert {r["rate"] for r in kpis_vs_global(rows, every).collect()} == {0.1}
+    assert recommend_compliance(rows).first()["value"] == 0.1
+    for table, column in ((summary_table, "value"), (comparison_table, "selected")):
+        assert table(rows, every).where("metric = 'compliance_rate'").first()[column] == 0.1
+    assert spark.range(1).select(compliance_rate(F.lit(1), F.lit(16))).first()[0] == 6.2

@@ -48,6 +48,21 @@ def test_preview_limits_each_load_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_calendar_is_broadcast(spark):
+def test_business_days_need_no_join(spark):
     plan = _plan(jobs.prepared_computed(spark, sf_dir("sf0.01")))
-    assert plan.count("BroadcastHashJoin") == 3 and "SortMergeJoin" not in plan
+    assert "Join" not in plan and "Exchange" not in plan
+
+
+def test_all_findings_come_from_one_scan(spark):
+    assert _plan(jobs.dashboard_findings(spark, sf_dir("sf0.01"))).count("FileScan parquet") == 1
+
+
+def test_a_source_profile_reads_the_cells_once(spark):
+    assert _plan(jobs.source_profile(spark, sf_dir("sf0.01"))).count("FileScan parquet") == 1
+
+
+def test_line_history_shuffles_once(spark):
+    from slatrack.operators.lines import line_history
+    from slatrack.sources.tables import shipment_rows
+
+    assert _plan(line_history(shipment_rows(spark, sf_dir("sf0.01")))).count("Exchange hashpartitioning") == 1
