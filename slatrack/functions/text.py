@@ -85,17 +85,11 @@ def row_key(*cols: str | Column, sep: str = "_", null_text: str = "nan") -> Colu
 def contains_any(text: Column, keywords: list[str] | tuple[str, ...]) -> Column:
     """True when `text` contains any of the literal keywords (false for none).
 
-    A short list becomes an OR of `contains`, kept inside whole-stage codegen;
-    a long one becomes one regular expression of quoted alternatives.
+    One regular expression of quoted alternatives, so that `text` is computed
+    once however many keywords there are.
     """
     kws = sorted({k for k in keywords if k is not None})
     if not kws:
         return F.lit(False)
-    if len(kws) <= 64:
-        cond = None
-        for k in kws:
-            term = F.coalesce(text.contains(F.lit(k)), F.lit(False))
-            cond = term if cond is None else (cond | term)
-        return cond
     pattern = "|".join(r"\Q" + k.replace(r"\E", r"\E\\E\Q") + r"\E" for k in kws)
     return F.coalesce(text.rlike(pattern), F.lit(False))

@@ -1,10 +1,9 @@
 """Holiday-aware business days.
 
 Business days in [start, end] = weekdays in that range (closed form) minus the
-weekday holidays in it. For every month the calendar gives the number of
-weekday holidays before it and a bit for each of its holidays, so the holidays
-up to a date are one look-up and one bit count. Both lists are literals of the
-expression: nothing is joined, however many dates a row has.
+weekday holidays in it. A list holds, for every day of the calendar's span, the
+weekday holidays up to it, so each date needs one look-up. The list is a
+constant of the expression: nothing is joined, however many dates a row has.
 """
 
 from __future__ import annotations
@@ -28,43 +27,27 @@ def default_holiday_calendar(spark) -> DataFrame:
     return spark.createDataFrame(rows, "holiday date, name string")
 
 
-def _month(d: Column) -> Column:
-    return F.year(d) * 12 + F.month(d)
-
-
-def _bit(n: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), n)
-
-
-def _numbers(values: list[int]) -> Column:
-    """A constant array, which the optimiser reads from its text once."""
-    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
-
-
 class HolidayIndex:
-    """Weekday holidays by month, read once from a table of dates (`holiday`).
+    """How many weekday holidays fall on or before each date, from a table of dates (`holiday`).
 
-    Dates may repeat or be null. Outside the table's months only weekends are
+    Dates may repeat or be null. Outside the table's span only weekends are
     non-working.
     """
 
     def __init__(self, holidays: DataFrame):
         day = F.to_date("holiday")
-        bit = _bit(F.dayofmonth(day) - 1)
-        months = dict(holidays.where(day.isNotNull() & (F.weekday(day) < 5))
-                      .groupBy(_month(day)).agg(F.bit_or(bit)).collect())  # at most twelve rows a year
-        self.first = min(months, default=0)
-        bits = [months.get(m, 0) for m in range(self.first, max(months, default=0) + 1)]
-        # One more month on either side stands for all dates beyond.
-        self.bits = [0, *bits, 0]
-        self.before = [0, 0, *accumulate(b.bit_count() for b in bits)]
+        found = (holidays.where(day.isNotNull() & (F.weekday(day) < 5))
+                 .select(F.datediff(day, F.lit("1970-01-01").cast("date"))).distinct().collect())  # at most one a day
+        days = {r[0] for r in found}
+        self.before = min(days, default=0) - 1
+        self.counts = list(accumulate(d in days for d in range(self.before, max(days, default=-1) + 1)))
 
     def up_to(self, d: Column) -> Column:
-        """Weekday holidays on or before a date; null for a null date."""
-        at = F.least(F.greatest(_month(d) - self.first + 2, F.lit(1)), F.lit(len(self.bits)))
-        days = _bit(F.dayofmonth(d)) - 1
-        marked = F.element_at(_numbers(self.bits), at)
-        return (F.element_at(_numbers(self.before), at) + F.bit_count(marked.bitwiseAND(days))).cast("int")
+        """Weekday holidays on or before a date that isn't null."""
+        at = F.datediff(d, F.date_from_unix_date(F.lit(self.before))) + 1
+        # A constant array, which the optimiser reads from its text once.
+        counts = F.split(F.lit(",".join(map(str, map(int, self.counts)))), ",").cast("array<int>")
+        return F.element_at(counts, F.least(F.greatest(at, F.lit(1)), F.lit(len(self.counts))))
 
 
 def business_days(index: HolidayIndex, start: Column, end: Column) -> Column:

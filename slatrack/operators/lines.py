@@ -108,3 +108,19 @@ def lines_at(history: DataFrame, moment: Column) -> DataFrame:
     """The state of every line at a moment: what had landed by then, unless replaced by then."""
     valid = (F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (F.col("valid_to") > moment))
     return history.where(valid).select(*LINE_KEY, "delivered_on", "status")
+
+
+def withdrawn_lines(raw: DataFrame, load_id: int) -> DataFrame:
+    """What taking back one load does to each line that it has a version of.
+
+    effect: 'removed' if no other load has the line, 'restored' if an earlier
+    version holds again, else 'unchanged'; then the version that holds
+    afterwards. Withdrawing a load that isn't there gives no rows.
+    """
+    ours = F.col("load_id") == load_id
+    versions = line_versions(raw).groupBy(*LINE_KEY).agg(
+        F.max(_winner()).alias("now"), F.max(F.when(~ours, _winner())).alias("then"), F.max(ours).alias("touched"))
+    effect = (F.when(F.col("then").isNull(), "removed").when(F.col("now.load_id") == load_id, "restored")
+              .otherwise("unchanged"))
+    return versions.where("touched").select(*LINE_KEY, effect.alias("effect"), "then.load_id", "then.row_idx",
+                                            "then.landed_at", "then.delivered_on", "then.status")

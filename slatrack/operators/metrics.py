@@ -369,3 +369,33 @@ def financial_by_carrier(prepared: DataFrame) -> DataFrame:
             .withColumn("mean_amount", F.col("total_amount").cast("double") / F.col("rows"))
             .select("carrier", "rows", "total_amount", "mean_amount", "cost_gap_abs", "high_value")
             .orderBy(F.desc("total_amount"), "carrier"))
+
+
+def compliance_change_drivers(prepared: DataFrame) -> DataFrame:
+    """Why compliance changed from one month of sale to the next, by carrier.
+
+    service_effect: the change in the carrier's own rate, at its present share
+    of the volume. mix_effect: the change in its share, by how much better or
+    worse than the whole it was. A month's effects add up to the change in the
+    overall rate. Only months whose preceding month has rows are shown; a
+    missing carrier is a carrier of its own.
+    """
+    months = (prepared.where(F.col("sold_at").isNotNull())
+              .groupBy(F.trunc(F.to_date("sold_at"), "month").alias("month"), "carrier")
+              .agg(F.count("*").alias("rows"), F.count_if(is_met()).alias("met")))
+    # Each count stands for its own month and, as the month before, for the next one.
+    either = months.select("carrier", "rows", "met", F.posexplode(F.array("month", F.add_months("month", 1)))
+                           .alias("later", "month"))
+    both = either.groupBy("month", "carrier").agg(
+        *(F.sum(F.when(F.col("later") == k, F.col(c)).otherwise(0)).alias(name) for name, k, c in (
+            ("rows", 0, "rows"), ("met", 0, "met"), ("prev_rows", 1, "rows"), ("prev_met", 1, "met"))))
+    month = Window.partitionBy("month")
+    n, before, met_before = (F.sum(c).over(month) for c in ("rows", "prev_rows", "prev_met"))
+    both = both.withColumns({"all_rows": n, "all_prev": before, "all_prev_met": met_before}).where(
+        "all_rows > 0 and all_prev > 0")
+    rate, prev = ratio_pct(F.col("met"), F.col("rows")), ratio_pct(F.col("prev_met"), F.col("prev_rows"))
+    now, then = F.coalesce(rate, prev), F.coalesce(prev, rate)
+    share, prev_share = F.col("rows") / F.col("all_rows"), F.col("prev_rows") / F.col("all_prev")
+    return both.select("month", "carrier", "rows", "prev_rows", F.round(share * (now - then), 9).alias("service_effect"),
+                       F.round((share - prev_share) * (then - ratio_pct(F.col("all_prev_met"), F.col("all_prev"))), 9)
+                       .alias("mix_effect"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from slatrack.config import SlaParams
 from slatrack.functions.rounding import pct
 from slatrack.functions.text import row_key
-from slatrack.operators import approx, audit, findings, lines, metrics, orders, select, spellings
+from slatrack.operators import approx, audit, findings, flow, lines, metrics, orders, select, spellings
 from slatrack.operators.calendar import HolidayIndex
 from slatrack.operators.prepare import (
     COMPUTED_COLUMNS, clean, computed_fields, prepare_recorded, recorded_fields,
@@ -24,6 +24,7 @@ from slatrack.plans import reports, uploads
 from slatrack.session import run_dir
 from slatrack.sources import sheets, tables, workbooks
 from slatrack.sources.tables import keyword_list
+from slatrack.streaming.monthly import MonthlyLines
 
 # Selection used by the selection-versus-whole reports and indicators.
 REPORT_CARRIER = "Flota Norte"
@@ -391,8 +392,42 @@ def city_sla_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_shipment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current version of each shipment line over every landed load, as a written table."""
-    return written(lines.current_lines(tables.shipment_rows(spark, data_dir)), "current_lines")
+    """Current version of each shipment line, with every landed load merged into a table by month of sale."""
+    table = MonthlyLines(run_dir(spark, "current_lines"))
+    table.merge(tables.shipment_rows(spark, data_dir), batch_id=0)
+    return table.read(spark).drop("sale_month")
+
+
+def withdraw_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What taking back the largest load does to each of its lines.
+
+    The current lines without that load are written as a table.
+    """
+    raw = tables.shipment_rows(spark, data_dir)
+    load = raw.groupBy("load_id").count().orderBy(F.desc("count"), F.desc("load_id")).first()["load_id"]
+    MonthlyLines(run_dir(spark, "lines_after_withdrawal")).merge(raw.where(F.col("load_id") != load), batch_id=0)
+    return lines.withdrawn_lines(raw, load)
+
+
+def daily_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines waiting for dispatch or in transit, per carrier and day."""
+    return flow.daily_backlog(tables.shipment_rows(spark, data_dir))
+
+
+def delivery_time_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of lines still undelivered after each number of business days, per carrier."""
+    return flow.delivery_time_curve(tables.shipment_rows(spark, data_dir),
+                                    HolidayIndex(tables.holiday_calendar(spark, data_dir)))
+
+
+def sla_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compliance and blame under every service level that the dashboard offers."""
+    return flow.sla_what_if(prepared_computed(spark, data_dir))
+
+
+def compliance_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in compliance, split into service and volume by carrier."""
+    return metrics.compliance_change_drivers(prepared(spark, data_dir))
 
 
 def shipment_line_history(spark: SparkSession, data_dir: str) -> DataFrame:

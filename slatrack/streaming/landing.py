@@ -8,7 +8,8 @@ from it after a stop or a failure:
 * append jobs (prepared rows, deduplicated rows, quarantine) write to a
   Parquet file sink, which commits each micro-batch exactly once;
 * aggregate jobs keep their state in the state store and publish the
-  result through `VersionedTable`, whose versions are keyed by batch id.
+  result through `VersionedTable`, whose versions are keyed by batch id;
+* current lines are merged into a table by month of sale (`MonthlyLines`).
 
 Re-sent copies of a sheet row share load id and row index. These keys stay in
 the state store, so a load may land in any order and late without losing rows;
@@ -27,8 +28,9 @@ from pyspark.sql.streaming import StreamingQuery
 from slatrack import config as cfg
 from slatrack.config import AlertParams, SlaParams
 from slatrack.functions.rounding import pct, ratio_pct
-from slatrack.operators import audit, lines, metrics
+from slatrack.operators import audit, metrics
 from slatrack.operators.prepare import RECORDED_COLUMNS, prepare_recorded
+from slatrack.streaming.monthly import MonthlyLines
 from slatrack.streaming.tables import VersionedTable
 
 SHIPMENT_ROWS_SCHEMA = T.StructType(
@@ -68,20 +70,9 @@ def append_to_parquet(df: DataFrame, out_dir: str, checkpoint_dir: str, name: st
 
 
 def publish_versions(df: DataFrame, table: VersionedTable, checkpoint_dir: str, name: str,
-                     mode: str, merge=None) -> StreamingQuery:
-    """Write each micro-batch result as a table version keyed by batch id.
-
-    With `merge`, version k = merge(version before k, batch); without it the
-    batch (a complete-mode result) is the version.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()  # a merge reads it more than once
-        result = batch if merge is None else merge(table.latest(spark, before=batch_id), batch)
-        table.write(result, batch_id)
-        batch.unpersist()
-
-    q = (df.writeStream.outputMode(mode).foreachBatch(write)
+                     mode: str) -> StreamingQuery:
+    """Write each micro-batch result as a table version keyed by batch id."""
+    q = (df.writeStream.outputMode(mode).foreachBatch(table.write)
          .option("checkpointLocation", checkpoint_dir)
          .queryName(name).trigger(availableNow=True).start())
     return _run(q)
@@ -155,17 +146,15 @@ def carrier_alerts_stream(spark: SparkSession, landing_dir: str, table: Versione
     return publish_versions(low, table, checkpoint_dir, "carrier_alerts_stream", "complete")
 
 
-def upsert_lines_stream(spark: SparkSession, landing_dir: str, table: VersionedTable, checkpoint_dir: str,
+def upsert_lines_stream(spark: SparkSession, landing_dir: str, table: MonthlyLines, checkpoint_dir: str,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Merge each landing batch into the current-lines table.
+    """Merge each landing batch into the current-lines table, rewriting only its months of sale.
 
     Copies are dropped first, so versions add up across batches; the
     winner rule is a maximum, so the result does not depend on batching.
     """
     rows = drop_copies(read_landing(spark, landing_dir, max_files_per_trigger))
-
-    def merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-        current = lines.current_lines(batch)
-        return current if previous is None else lines.merge_lines(previous, current)
-
-    return publish_versions(rows, table, checkpoint_dir, "upsert_lines_stream", "append", merge=merge)
+    q = (rows.writeStream.outputMode("append").foreachBatch(table.merge)
+         .option("checkpointLocation", checkpoint_dir)
+         .queryName("upsert_lines_stream").trigger(availableNow=True).start())
+    return _run(q)

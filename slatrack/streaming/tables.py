@@ -1,9 +1,7 @@
-"""A folder of table versions, one per micro-batch, for restart-safe merges.
+"""A folder of table versions, one per micro-batch, for restart-safe results.
 
-A micro-batch `k` reads the newest complete version before `k`, merges its
-rows into it and writes version `k` (overwriting a partial one). Replaying
-batch `k` after a failure therefore gives the same version `k`, so a sink
-built on it is exactly-once. A version is complete when its `_SUCCESS`
+Micro-batch `k` writes version `k` (overwriting a partial one). Replaying it
+after a failure gives the same version, so a sink built on it is exactly-once. A version is complete when its `_SUCCESS`
 marker exists. Versions written by one run are removed by that run once two
 newer ones are complete; versions of earlier runs are left to the owner.
 """
@@ -21,6 +19,16 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, path, _ = _fs(spark, path)
+    return fs.exists(path)
+
+
+def delete(spark: SparkSession, folder: str) -> None:
+    fs, path, _ = _fs(spark, folder)
+    fs.delete(path, True)
+
+
 class VersionedTable:
     """Versions of one table under `root`, named `v=<batch id>`."""
 
@@ -57,8 +65,5 @@ class VersionedTable:
         if version not in self._written:
             self._written.append(version)
         self._written.sort()
-        spark = df.sparkSession
         while len(self._written) > 2:
-            old = self._written.pop(0)
-            fs, _, jvm = _fs(spark, self.root)
-            fs.delete(jvm.org.apache.hadoop.fs.Path(self.path(old)), True)
+            delete(df.sparkSession, self.path(self._written.pop(0)))

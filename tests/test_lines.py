@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from slatrack.operators import lines
+from slatrack.streaming.monthly import MonthlyLines
 from tests.conftest import sf_dir
 
 
@@ -39,3 +40,45 @@ def test_a_past_state_is_what_had_landed_by_then(spark):
         now = lines.lines_at(history, F.lit(moment))
         assert then.count() == now.count() > 0 and then.exceptAll(now).isEmpty()
     history.unpersist()
+
+
+def files(folder):
+    return {p.parent.name: p.name for p in folder.glob("lines/sale_month=*/*.parquet")}
+
+
+def test_a_merge_rewrites_only_its_months_and_can_be_replayed(spark, tmp_path):
+    def landed(load, *sold):
+        rows = [(f"o{k}", "p", s, day(load), load, k, None, f"s{load}") for k, s in enumerate(sold)]
+        return spark.createDataFrame(rows, "order_no string, product string, sold_on string, landed_at timestamp_ntz, "
+                                           "load_id long, row_idx int, delivered_on string, status string")
+
+    first = landed(1, "03/01/2025", "04/02/2025", "no date")
+    second = landed(2, "03/01/2025", "04/02/2025").where("row_idx = 1").union(landed(2, "05/03/2025"))
+    table = MonthlyLines(str(tmp_path))
+    assert table.read(spark) is None
+    table.merge(first, 0)
+    before = files(tmp_path)
+    assert set(before) == {"sale_month=202501", "sale_month=202502", "sale_month=0"}
+    table.merge(second, 1)
+    after = files(tmp_path)
+    assert {m for m in after if after[m] != before.get(m)} == {"sale_month=202502", "sale_month=202503"}
+    want = sorted(map(tuple, lines.current_lines(first.union(second)).collect()))
+    for again in (table, MonthlyLines(str(tmp_path))):  # a replay in the same run, and one after a restart
+        assert sorted(map(tuple, again.read(spark).drop("sale_month").collect())) == want
+        again.merge(second, 1)
+    assert sorted(map(tuple, table.read(spark).drop("sale_month").collect())) == want
+    table.merge(second.limit(0), 2)
+    assert sorted(map(tuple, table.read(spark).drop("sale_month").collect())) == want
+
+
+def test_withdrawing_a_load_leaves_what_the_others_brought(spark):
+    raw = spark.read.parquet(f"{sf_dir('sf0.01')}/shipment_rows.parquet")
+    load = raw.agg(F.max("load_id")).first()[0]
+    found = lines.withdrawn_lines(raw, load).persist()
+    assert {r[0] for r in found.select("effect").distinct().collect()} >= {"removed", "restored"}
+    columns = [*lines.LINE_KEY, "load_id", "row_idx"]
+    kept = lines.current_lines(raw).join(found, list(lines.LINE_KEY), "left_anti").select(columns)
+    after = kept.union(found.where("effect != 'removed'").select(columns))
+    assert after.exceptAll(lines.current_lines(raw.where(F.col("load_id") != load)).select(columns)).isEmpty()
+    assert lines.withdrawn_lines(raw, -1).isEmpty()
+    found.unpersist()
