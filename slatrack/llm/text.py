@@ -93,6 +93,7 @@ def map_texts(df: DataFrame, text: str, fields: T.StructType,
                 columns = [part[c] for c in kept]
                 columns += [pa.array(made[f.name], type=t) for f, t in zip(fields, types, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+        pa.default_memory_pool().release_unused()  # a worker outlives its task
 
     return df.select(*(df[c] for c in carried)).mapInArrow(run, schema)
 
