@@ -31,7 +31,7 @@ from slatrack.llm.text import slices
 
 # A space before a character that isn't white space always begins a new word
 # of a byte-level tokenizer. The class lists Unicode's white space.
-_WHITE = "\t-\r \x85\xa0  -     　"
+_WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORD_START = re.compile(f"(?= [^{_WHITE}])")
 _OTHER_SPACE = re.compile(f" (?:[{_WHITE}]|$)|\\x00")
 
