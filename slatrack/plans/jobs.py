@@ -8,13 +8,15 @@ caller can pass differently to the operators themselves.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slatrack.config import SlaParams
 from slatrack.functions.rounding import pct
 from slatrack.functions.text import row_key
-from slatrack.operators import approx, audit, findings, flow, lines, metrics, orders, select, spellings
+from slatrack.operators import approx, audit, findings, flow, lines, metrics, orders, risk, select, spellings
 from slatrack.operators.calendar import HolidayIndex
 from slatrack.operators.prepare import (
     COMPUTED_COLUMNS, clean, computed_fields, prepare_recorded, recorded_fields,
@@ -44,6 +46,8 @@ EXTRACT_CITY, EXTRACT_AREA, EXTRACT_MIN_DEV = "Altavera", "Transporte", 2
 EXPORT_FILTERS = {"city": "Altavera", "area": "Transporte", "carrier": None}
 # Layout of workbooks that are loaded without detection.
 FIXED_SHEET, FIXED_HEADER_ROW = "Base Ventas", 2
+# First sale date whose lines get a risk; earlier ones teach it.
+RISK_START = date(2026, 7, 1)
 # Rows shown per load in the preview.
 PREVIEW_ROWS = 5
 # Columns joined into the row-matching key.
@@ -441,6 +445,12 @@ def overdue_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
                                 HolidayIndex(tables.holiday_calendar(spark, data_dir)), all_keywords(spark, data_dir))
 
 
+def late_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each recently sold line is to miss its service level, as known at dispatch."""
+    return risk.late_risk(tables.shipment_rows(spark, data_dir), HolidayIndex(tables.holiday_calendar(spark, data_dir)),
+                          all_keywords(spark, data_dir), RISK_START)
+
+
 def order_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole orders: lines, deliveries, status and value, from each line's latest upload."""
     return orders.order_fulfilment(tables.shipment_rows(spark, data_dir), core_keywords(spark, data_dir))
