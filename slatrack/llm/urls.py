@@ -75,15 +75,23 @@ def resolve(base: Column, link: Column) -> Column:
             .otherwise(F.concat(site, folder, link)))
 
 
+def unescape(link: Column) -> Column:
+    """The link with HTML character references of ASCII punctuation decoded, `&` last."""
+    names = {'"': "quot|", "'": "apos|", "<": "lt|", ">": "gt|", "&": "amp|"}
+    for c in "\"'<>#%+,-./:;=?_~&":
+        link = F.regexp_replace(link, f"(?i)&({names.get(c, '')}#0*{ord(c)}|#x0*{ord(c):x});", c)
+    return link
+
+
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """a, b: addresses that a page's redirect or canonical link connects.
+    """a, b: addresses that a page's redirects and canonical links connect.
 
     Relative links are completed from the page's URL, or from the base that the page names.
     """
-    targets = F.filter(F.array(F.regexp_extract(html, _CANONICAL, 1), F.regexp_extract(html, _REFRESH, 1)),
-                       lambda t: F.length(t) > 0)
-    found = pages.select(F.col(url).alias("from"), F.regexp_extract(html, _BASE, 1).alias("base"),
-                         F.explode(targets).alias("to"))
+    targets = F.concat(*(F.regexp_extract_all(html, F.lit(p), F.lit(1)) for p in (_CANONICAL, _REFRESH)))
+    found = (pages.select(F.col(url).alias("from"), F.regexp_extract(html, _BASE, 1).alias("base"),
+                          F.explode(targets).alias("to"))
+             .withColumns({c: unescape(F.col(c)) for c in ("base", "to")}))
     base = F.coalesce(resolve(F.col("from"), F.col("base")), "from")
     full = found.withColumn("base", base).select("from", resolve(F.col("base"), F.col("to")).alias("to"))
     return full.select(address(F.col("from")).alias("a"), address(F.col("to")).alias("b")).dropna()

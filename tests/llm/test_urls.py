@@ -74,5 +74,17 @@ def test_a_relative_redirect_carries_its_verdict(spark):
     assert {r["verdict"] for r in found.values()} == {"block"}
 
 
+def test_every_link_counts_with_its_references_decoded(spark):
+    link = "<link rel=canonical href='{}'>"
+    found = judge(spark, [
+        ("http://a.example/?x=1&y=2", link.format("http://bad.example/")),
+        ("http://b.example/", link.format("http://a.example/?x=1&amp;y=2")),
+        ("http://c.example/", link.format("http://a.example/&#x3F;x&#61;1&#38;y=2")),
+        ("http://d.example/", link.format("http://a.example/?x=1&amp;amp;y=2")),
+        ("http://e.example/", link.format("http://e.example/2") + link.format("http://bad.example/e"))])
+    assert {u[7]: r["verdict"] for u, r in found.items()} == {
+        "a": "block", "b": "block", "c": "block", "d": "allow", "e": "block"}
+
+
 def test_empty_table(spark):
     assert judge(spark, []) == {}
