@@ -19,6 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slatrack.session import run_dir
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Everything in ASCII but digits and letters separates words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -50,31 +52,33 @@ def _places(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
 
 
-def window_minima(df: DataFrame, gram: int, width: int) -> DataFrame:
-    """Turn the column `words` into `grams` and `minima`, the smallest of each `width` grams.
+def window_minima(df: DataFrame, gram: int, width: int, into: str = "minima") -> DataFrame:
+    """Add `grams`, hashes of each `gram` words in `hashes`, and the smallest of each `width` of them.
 
     A gram's three lowest bits are its position modulo 8, so that a minimum
     tells where in its window (of at most 8 grams) it stands.
     """
     h, g = F.col("hashes"), F.col("grams")
-    return (df.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w))).drop("words")
-            .withColumn("grams", F.transform(
+    return (df.withColumn("grams", F.transform(
                 _places(F.size(h) - (gram - 1)),
                 lambda i: F.xxhash64(*(h[i + k] for k in range(gram)))
                 .bitwiseAND(F.lit(-8)).bitwiseOR(i.bitwiseAND(F.lit(7)).cast("long"))))
-            .drop("hashes")
-            .withColumn("minima", g if width == 1 else F.transform(
+            .withColumn(into, g if width == 1 else F.transform(
                 _places(F.size(g) - (width - 1)),
                 lambda i: F.least(*(g[i + k] for k in range(width))))))
 
 
+def _hashed(df: DataFrame) -> DataFrame:
+    return df.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w))).drop("words")
+
+
 def _item_posts(items: DataFrame, gram: int, width: int) -> DataFrame:
     """fingerprint, item, place, length: every place in an item that holds a window's minimum.
 
     Where equal n-grams tie within a window, all of their places are posted,
     so that a document may have picked any of them.
     """
-    windows = window_minima(items, gram, width).select(
+    windows = window_minima(_hashed(items), gram, width).select(
         "item", "length", "grams", F.posexplode_outer("minima").alias("at", "minimum"))
     same = F.shiftright("minimum", 3)
     places = F.filter(F.sequence(F.col("at"), F.col("at") + (width - 1)),
@@ -83,17 +87,24 @@ def _item_posts(items: DataFrame, gram: int, width: int) -> DataFrame:
                           F.explode_outer(places).alias("place")).where("place is not null").distinct()
 
 
-def _alignments(docs: DataFrame, items: DataFrame, gram: int, width: int,
-                params: SpanParams) -> DataFrame:
+def _alignments(docs: DataFrame, items: DataFrame, params: SpanParams) -> DataFrame:
     """key, n_words, hit: how a document and an item line up at shared fingerprints.
 
     Each document also has at least one row, its first, with or without a hit.
+    An item shorter than `span` is one window and one n-gram. Documents are read
+    once, for n-grams of every length that items need.
     """
-    posts = _item_posts(items, gram, width)
+    short = [r["length"] for r in items.where(F.col("length") < params.span)
+             .select("length").distinct().orderBy("length").collect()]  # fewer than `span` values
+    posts = _item_posts(items.where(F.col("length") >= params.span), params.gram, params.span - params.gram + 1)
+    minima = window_minima(_hashed(docs), params.gram, params.span - params.gram + 1)
+    for n in short:
+        posts = posts.union(_item_posts(items.where(F.col("length") == n), n, 1))
+        minima = window_minima(minima, n, 1, f"minima_{n}")
     if posts.count() <= params.max_broadcast:
         posts = F.broadcast(posts)
     m, at = F.col("minimum"), F.col("at")
-    picked = (window_minima(docs, gram, width)
+    picked = (minima.select("key", "n_words", F.explode(F.array("minima", *(f"minima_{n}" for n in short))).alias("minima"))
               .select("key", "n_words", F.posexplode_outer("minima").alias("at", "minimum"))
               .select("key", "n_words", "at", F.shiftright(m, 3).alias("fingerprint"),
                       (at + F.pmod(m.bitwiseAND(F.lit(7)).cast("int") - at, F.lit(8))).alias("stands")))
@@ -136,15 +147,12 @@ def _spans_by_text(docs: DataFrame, benchmark: DataFrame, text: str, item_key: s
                               words(F.col(item_text)).alias("words")).distinct()
              .withColumn("item", F.xxhash64("item_id", "words"))
              .withColumn("length", F.size("words")).where("length > 0"))
-    keyed = items.select("item", "length", "words")
-    found = _alignments(counted, keyed.where(F.col("length") >= params.span), params.gram,
-                        params.span - params.gram + 1, params)
-    short = keyed.where(F.col("length") < params.span)
-    for row in short.select("length").distinct().collect():  # fewer than `span` values
-        found = found.union(_alignments(counted, short.where(F.col("length") == row["length"]),
-                                        row["length"], 1, params))
-    per_doc = found.groupBy("key").agg(F.max("n_words").alias("n_words"),
-                                       F.collect_set("hit").alias("hits"))
+    found = (_alignments(counted, items.select("item", "length", "words"), params)
+             .groupBy("key").agg(F.max("n_words").alias("n_words"), F.collect_set("hit").alias("hits")))
+    # Written, as it is read both for the hits and for the result.
+    folder = run_dir(docs.sparkSession, "alignments")
+    found.write.parquet(folder)
+    per_doc = docs.sparkSession.read.parquet(folder)
     covered = _extend(tokens, per_doc.where(F.size("hits") > 0).select("key", "hits"), items, params)
     return (per_doc.alias("d").join(covered.alias("c"), F.expr("d.key <=> c.key"), "left")
             .select(F.col("d.key").alias("digest"), F.col("n_words").cast("long").alias("n_words"),

@@ -58,6 +58,22 @@ def test_spans_equal_brute_force(spark):
     assert sorted((r["doc_id"], r["n_words"], r["n_hit"], r["items"]) for r in found) == brute_force(docs, items)
 
 
+def test_short_items_of_several_lengths_take_one_pass(spark, tmp_path):
+    rng = random.Random(4)
+    docs = [(i, " ".join(rng.choices("abcd", k=rng.randrange(40)))) for i in range(40)]
+    items = [(n, " ".join(rng.choices("abcd", k=n))) for n in range(1, 16)]
+    spark.createDataFrame(docs, "key long, text string").write.parquet(f"{tmp_path}/docs")
+    table = spark.read.parquet(f"{tmp_path}/docs")
+    tokens = table.select("key", decontaminate.words(F.col("text")).alias("words")).withColumn("n_words", F.size("words"))
+    own = spark.createDataFrame(items, "item long, text string").select(
+        "item", decontaminate.words(F.col("text")).alias("words")).withColumn("length", F.size("words"))
+    lined = decontaminate._alignments(tokens, own, decontaminate.SpanParams())
+    assert lined._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+    found = decontaminate.find_benchmark_spans(table, own.select("item", F.array_join("words", " ").alias("text")),
+                                               key="key", item_key="item").collect()
+    assert sorted((r["key"], r["n_words"], r["n_hit"], r["items"]) for r in found) == brute_force(docs, items)
+
+
 def test_rows_that_share_an_id_stay_apart(spark):
     docs, items = made_up_tables()
     docs = [(None if k % 2 else 7, t) for k, t in docs] + [(7, docs[3][1])] * 2
