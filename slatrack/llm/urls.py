@@ -88,10 +88,10 @@ def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
 
     Relative links are completed from the page's URL, or from the base that the page names.
     """
-    targets = F.concat(*(F.regexp_extract_all(html, F.lit(p), F.lit(1)) for p in (_CANONICAL, _REFRESH)))
-    found = (pages.select(F.col(url).alias("from"), F.regexp_extract(html, _BASE, 1).alias("base"),
-                          F.explode(targets).alias("to"))
-             .withColumns({c: unescape(F.col(c)) for c in ("base", "to")}))
+    # Decoded within the array, so that filters on the addresses don't repeat the work.
+    targets = F.transform(F.concat(*(F.regexp_extract_all(html, F.lit(p), F.lit(1)) for p in (_CANONICAL, _REFRESH))), unescape)
+    found = pages.select(F.col(url).alias("from"), F.regexp_extract(html, _BASE, 1).alias("base"),
+                         F.explode(targets).alias("to"))
     base = F.coalesce(resolve(F.col("from"), F.col("base")), "from")
     full = found.withColumn("base", base).select("from", resolve(F.col("base"), F.col("to")).alias("to"))
     return full.select(address(F.col("from")).alias("a"), address(F.col("to")).alias("b")).dropna()
