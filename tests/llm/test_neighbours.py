@@ -18,10 +18,10 @@ def exact(vectors, query, k):
     return [i for i in np.argsort(-scores, kind="stable").tolist() if i != query][:k]
 
 
-def test_recall_over_several_shards(spark):
+def test_recall_over_several_parts(spark):
     vectors = np.random.default_rng(1).normal(size=(1200, 24)).astype(np.float32)
     vectors[700:740] = vectors[20]  # repeated vectors
-    params = NeighbourParams(shard=300, least=60, share=0.2, queries=20, pivots=128, listed=48)
+    params = NeighbourParams(size=300, queries=20)
     rows = neighbours.nearest(table(spark, [(i, v.tolist()) for i, v in enumerate(vectors)]),
                               F.col("vec_id") % 20 == 0, params=params).collect()
     found = {}
@@ -50,11 +50,30 @@ def test_repeated_keys_hide_no_neighbours(spark):
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] * 2
     near = exact(vectors.astype(float), 0, 20)
     rows += [(near[0], vectors[near[0]].tolist())] * 60
-    for least in (50, 1500):  # fewer compared than the nearest key has vectors, and all
-        params = NeighbourParams(least=least, share=0.0, pivots=64, listed=32)
-        found = neighbours.nearest(table(spark, rows), F.col("vec_id") == 0, params=params).orderBy("rank").collect()
+    for size in (200, 16_384):  # lists in several parts, and in one
+        found = neighbours.nearest(table(spark, rows), F.col("vec_id") == 0,
+                                   params=NeighbourParams(size=size)).orderBy("rank").collect()
         assert [r["rank"] for r in found] == list(range(1, 21))
-        assert len({r["vec_id"] for r in found} & set(near)) >= (20 if least > 200 else 15)
+        assert len({r["vec_id"] for r in found}) == 20
+        assert len({r["vec_id"] for r in found} & set(near)) >= 18
+
+
+def test_larger_tables_read_a_smaller_share(spark):
+    params, shares = NeighbourParams(), []
+    for n in (500, 8000):
+        vectors = np.random.default_rng(3).normal(size=(n, 12))
+        pivots = vectors[:int(params.density * n ** 0.5)]
+        rows = spark.createDataFrame([(i, v.tolist(), i % 20 == 0) for i, v in enumerate(vectors)],
+                                     "key long, vector array<double>, query boolean")
+        index = neighbours.with_orders(rows, pivots, params.listed).cache()
+        effort = neighbours.fit_effort(index, len(pivots), 20, params)
+        reads = []
+        orders = {r["key"]: r["order"] for r in index.collect()}
+        for q in range(0, 400, 20):
+            asked = set(orders[q][:effort.lists])
+            reads.append(sum(not asked.isdisjoint(o[:params.posted]) for o in orders.values()) / n)
+        shares.append(np.mean(reads))
+    assert shares[1] < 0.6 * shares[0]
 
 
 def test_empty_table(spark):
