@@ -14,7 +14,7 @@ by comparing them with every vector.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -45,10 +45,12 @@ class NeighbourParams:
 
 @dataclass(frozen=True)
 class Effort:
-    """`lists`: lists that a query reads. `agreement`: least agreement with its order."""
+    """`lists`: lists that a query reads. `agreement`: least agreement with its order.
+    `score`: least inner product worth returning."""
 
     lists: int
-    agreement: int
+    agreement: int = 0
+    score: float = -np.inf
 
 
 def usable(vector: Column) -> Column:
@@ -60,7 +62,9 @@ def usable(vector: Column) -> Column:
 def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """A column of equally long lists as rows of a matrix."""
     values = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return np.asarray(values.flatten()).reshape(len(values), -1) if len(values) else np.zeros((0, 0))
+    flat = np.asarray(values.flatten())
+    flat = flat.astype(np.float64) if flat.dtype == np.float32 else flat
+    return flat.reshape(len(values), -1) if len(values) else np.zeros((0, 0))
 
 
 def earliness(order: np.ndarray, pivots: int, listed: int) -> np.ndarray:
@@ -114,8 +118,8 @@ def with_orders(rows: DataFrame, pivots: np.ndarray, listed: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array(orders, pa.list_(pa.int16()))], [*part.schema.names, "order"])
 
-    kind = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(work, f"key {kind}, vector array<double>, query boolean, order array<smallint>")
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
+    return rows.mapInArrow(work, f"{kinds}, order array<smallint>")
 
 
 def fit_effort(index: DataFrame, pivots: int, k: int, params: NeighbourParams) -> Effort:
@@ -123,7 +127,7 @@ def fit_effort(index: DataFrame, pivots: int, k: int, params: NeighbourParams) -
     listed, posted = min(params.listed, pivots), params.posted
     asked = index.where("query").orderBy(F.xxhash64(F.lit(1), "key"), "key").limit(params.sample).toArrow()
     if not len(asked):
-        return Effort(1, 0)
+        return Effort(1)
     keys, vectors, orders = np.asarray(asked["key"]), matrix(asked["vector"]), matrix(asked["order"])
     places = np.argsort(orders, axis=1)
 
@@ -146,8 +150,10 @@ def fit_effort(index: DataFrame, pivots: int, k: int, params: NeighbourParams) -
     rank = F.row_number().over(Window.partitionBy("sample").orderBy(F.desc("score"), "list"))
     needs = near.withColumn("rank", rank).where(F.col("rank") <= k).agg(
         F.percentile("list", F.lit(params.reach)).alias("list"),
-        F.percentile("agreement", F.lit(1 - params.reach)).alias("agreement")).first()
-    return Effort(int(np.ceil(needs["list"] or 0)) + 1, int(needs["agreement"] or 0))
+        F.percentile("agreement", F.lit(1 - params.reach)).alias("agreement"),
+        F.min(F.when(F.col("rank") == k, F.col("score"))).alias("score")).first()
+    return Effort(int(np.ceil(needs["list"] or 0)) + 1, int(needs["agreement"] or 0),
+                  -np.inf if needs["score"] is None else needs["score"])
 
 
 def search(index: DataFrame, asked: DataFrame, pivots: int, effort: Effort, k: int,
@@ -179,6 +185,7 @@ def search(index: DataFrame, asked: DataFrame, pivots: int, effort: Effort, k: i
             first = np.flatnonzero(np.append(True, keys[near][1:] != keys[near][:-1]))
             scores = np.maximum.reduceat(scores, first)
             best = np.argsort(-scores, kind="stable")[:k]
+            best = best[scores[best] >= effort.score]
             found["query_id"].append(np.full(len(best), query))
             found["key"].append(keys[near[first[best]]])
             found["score"].append(scores[best])
@@ -219,9 +226,12 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_i
     key. Rows without a key, and vectors that are null, all zero or hold a
     null or non-finite component, take no part, nor do vectors of another
     length than most. A key with several vectors is as near as its nearest.
-    A query whose lists hold fewer than `k` others reads all lists.
+    A query that finds fewer than `k` others worth returning takes all that its
+    lists hold, and if these are still too few, reads all lists.
     """
-    rows = (vectors.select(F.col(key).alias("key"), F.col(vector).cast("array<double>").alias("vector"),
+    single = vectors.schema[vector].dataType.simpleString() == "array<float>"
+    rows = (vectors.select(F.col(key).alias("key"),
+                           F.col(vector).cast("array<float>" if single else "array<double>").alias("vector"),
                            F.coalesce(is_query, F.lit(False)).alias("query"))
             .where(F.col("key").isNotNull() & usable(F.col("vector"))))
     facts = rows.agg(F.count("*").alias("n"), F.mode(F.size("vector")).alias("length")).first()
@@ -236,11 +246,17 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_i
         return rows.select(F.col("key").alias("query_id"), F.lit(1).alias("rank"), F.col("key").alias(key),
                            F.lit(0.0).alias("score"))
     index = stored(with_orders(rows, pivots, min(params.listed, count)))
-    queries = index.where("query")
-    found = stored(search(index, queries, count, fit_effort(index, count, k, params), k, params))
-    full = found.where(F.col("rank") == k).select(F.col("query_id").alias("key"))
-    short = queries.join(full, "key", "left_anti")
-    if not short.isEmpty():
-        rest = search(index, short, count, Effort(count, 0), k, params)
-        found = found.join(full.withColumnRenamed("key", "query_id"), "query_id", "left_semi").unionByName(rest)
+    asked, results = index.where("query"), []
+    fitted = fit_effort(index, count, k, params)
+    everything = Effort(count)
+    for effort in (fitted, replace(fitted, agreement=0, score=-np.inf), everything):
+        found = stored(search(index, asked, count, effort, k, params))
+        full = found.where(F.col("rank") == k).select("query_id")
+        short = asked.join(full, F.col("key") == F.col("query_id"), "left_anti")
+        if effort is everything or short.isEmpty():
+            break
+        results.append(found.join(full, "query_id", "left_semi"))
+        asked = short
+    for earlier in results:
+        found = found.unionByName(earlier)
     return found.select("query_id", "rank", F.col("key").alias(key), "score")
