@@ -20,6 +20,7 @@ from slatrack.operators.prepare import kept
 LINE_KEY = ("order_no", "product", "sold_on")
 LINE_COLUMNS = ("order_no", "product", "sold_on", "load_id", "row_idx", "landed_at",
                 "delivered_on", "status", "versions")
+VERSION_COLUMNS = LINE_COLUMNS[:-1]  # of a landed row
 
 
 def line_versions(raw: DataFrame) -> DataFrame:
@@ -32,16 +33,17 @@ def _winner():
     return F.struct("landed_at", "load_id", "row_idx", "delivered_on", "status")
 
 
-def current_lines(raw: DataFrame) -> DataFrame:
+def current_lines(raw: DataFrame, copies: bool = True) -> DataFrame:
     """One row per line with the winning version and the number of versions.
 
     versions counts distinct (load_id, row_idx) pairs, so re-sent copies
     are one version. One aggregation keyed by line: partial maxima and the
-    distinct pairs combine before the shuffle.
+    distinct pairs combine before the shuffle. Rows known to hold no `copies`
+    are only counted, which takes one shuffle less.
     """
+    versions = F.count_distinct("load_id", "row_idx") if copies else F.count(F.lit(1))
     agg = (line_versions(raw).groupBy(*LINE_KEY)
-           .agg(F.max(_winner()).alias("w"),
-                F.count_distinct("load_id", "row_idx").alias("versions")))
+           .agg(F.max(_winner()).alias("w"), versions.alias("versions")))
     return agg.select(*LINE_KEY, "w.load_id", "w.row_idx", "w.landed_at", "w.delivered_on",
                       "w.status", "versions")
 

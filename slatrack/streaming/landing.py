@@ -29,6 +29,7 @@ from slatrack import config as cfg
 from slatrack.config import AlertParams, SlaParams
 from slatrack.functions.rounding import pct, ratio_pct
 from slatrack.operators import audit, metrics
+from slatrack.operators.lines import VERSION_COLUMNS
 from slatrack.operators.prepare import RECORDED_COLUMNS, prepare_recorded
 from slatrack.streaming.monthly import MonthlyLines
 from slatrack.streaming.tables import VersionedTable
@@ -153,8 +154,9 @@ def upsert_lines_stream(spark: SparkSession, landing_dir: str, table: MonthlyLin
     Copies are dropped first, so versions add up across batches; the
     winner rule is a maximum, so the result does not depend on batching.
     """
-    rows = drop_copies(read_landing(spark, landing_dir, max_files_per_trigger))
-    q = (rows.writeStream.outputMode("append").foreachBatch(table.merge)
+    rows = drop_copies(read_landing(spark, landing_dir, max_files_per_trigger).select(*VERSION_COLUMNS))
+    q = (rows.writeStream.outputMode("append")
+         .foreachBatch(lambda batch, batch_id: table.merge(batch, batch_id, copies=False))
          .option("checkpointLocation", checkpoint_dir)
          .queryName("upsert_lines_stream").trigger(availableNow=True).start())
     return _run(q)

@@ -34,11 +34,14 @@ class MonthlyLines:
         """The table with its `sale_month`, or None before the first batch."""
         return spark.read.parquet(self.table) if exists(spark, self.table) else None
 
-    def merge(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge landed rows, of which no (load, sheet row) has been merged in another batch."""
+    def merge(self, rows: DataFrame, batch_id: int, copies: bool = True) -> None:
+        """Merge landed rows, of which no (load, sheet row) has been merged in another batch.
+
+        Without `copies`, none comes twice in this batch either.
+        """
         spark, staged = rows.sparkSession, f"{self.staged}/{batch_id}"
         if not exists(spark, f"{staged}/_SUCCESS"):
-            new = current_lines(rows).persist()
+            new = current_lines(rows, copies).persist()
             months = [r[0] for r in new.select(sale_month(F.col("sold_on"))).distinct().collect()]  # of a calendar
             old = self.read(spark)
             merged = new if old is None else merge_lines(old.where(F.col("sale_month").isin(months)), new)

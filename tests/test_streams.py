@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from slatrack.operators.lines import VERSION_COLUMNS
 from slatrack.streaming import landing
 from slatrack.streaming.tables import VersionedTable
 
@@ -31,3 +32,16 @@ def test_a_load_that_lands_out_of_order_is_kept(spark, tmp_path):
         land(spark, f"{tmp_path}/in", load, dt.datetime(2025, 2, day), [(0, "06/01/2025"), (0, "06/01/2025")])
         landing.dedup_stream(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/progress")
     assert sorted(r["load_id"] for r in spark.read.parquet(f"{tmp_path}/out").collect()) == [1, 2, 3]
+
+
+def test_merged_batches_carry_only_the_columns_of_a_line(spark, tmp_path):
+    class Table:
+        columns = []
+
+        def merge(self, rows, batch_id, copies):
+            rows.collect()
+            self.columns.append(tuple(rows.columns))
+
+    land(spark, f"{tmp_path}/in", 1, dt.datetime(2025, 2, 1), [(0, "06/01/2025")])
+    landing.upsert_lines_stream(spark, f"{tmp_path}/in", Table(), f"{tmp_path}/progress")
+    assert Table.columns == [VERSION_COLUMNS]
