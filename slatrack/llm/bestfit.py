@@ -34,6 +34,7 @@ from slatrack.llm.text import slices
 _WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORD_START = re.compile(f"(?= [^{_WHITE}])")
 _OTHER_SPACE = re.compile(f" (?:[{_WHITE}]|$)|\\x00")
+_MARK = " \x00"  # a word of its own
 
 
 @dataclass(frozen=True)
@@ -64,6 +65,7 @@ class ByteTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.params = params
+        self.mark = self._encode([_MARK])[0]
         self._forget()
 
     def _forget(self) -> None:
@@ -71,15 +73,39 @@ class ByteTokenizer:
         self.ids = np.zeros(0, np.uint32)
         self.starts = np.zeros(1, np.int64)  # word w has the ids from starts[w] to starts[w + 1]
 
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
+        """Ids of words that begin with a space, and how many each has, from one text with a mark after every word.
+
+        One text costs far less than a text for each word. None if the
+        vocabulary doesn't keep the marks apart.
+        """
+        if not self.mark:
+            return None
+        ids = np.array(self._encode([_MARK.join([*words, ""])])[0], np.uint32)
+        ends = np.flatnonzero(ids == self.mark[-1])
+        if len(ends) != len(words):
+            return None
+        marks = ends[:, None] - np.arange(len(self.mark))
+        return np.delete(ids, marks.ravel()), np.diff(ends, prepend=-1) - len(self.mark)
+
     def _learn(self, words: list[str]) -> None:
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        alone = [w for w in words if w[:1] != " " or "\x00" in w]
+        spaced = list(set(words).difference(alone))
+        self.known.update(zip(chain(alone, spaced), range(len(self.known), len(self.known) + len(words))))
         found, sizes = [self.ids], []
-        for lo in range(0, len(words), 10_000):
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(words[lo:lo + 10_000], add_special_tokens=False)]
-            sizes += map(len, ids)
-            found.append(np.fromiter(chain.from_iterable(ids), np.uint32))
+        for group, joined in ((alone, False), (spaced, True)):
+            for lo in range(0, len(group), 10_000):
+                some = group[lo:lo + 10_000]
+                if not (joined and (part := self._joined(some))):
+                    ids = self._encode(some)
+                    part = np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64)
+                found.append(part[0])
+                sizes.append(part[1])
         self.ids = np.concatenate(found)
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes, dtype=np.int64)])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate(sizes))])
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All documents' ids end to end, each closed by the end id, and the n + 1 offsets."""

@@ -93,3 +93,20 @@ def test_few_sequences_are_opened(low, high, n):
     sequence, offset = bestfit.place(lengths, 1024)
     rows = [{"sequence_id": s, "offset": o, "length": k} for s, o, k in zip(sequence, offset, lengths, strict=True)]
     assert check_sequences(rows, 1024) <= best_fit_decreasing(lengths.tolist(), 1024)
+
+
+def test_new_words_are_encoded_together():
+    encoder = bestfit.ByteTokenizer(VOCABULARY, bestfit.FitParams())
+    plain, asked = encoder.tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(texts)
+            return plain.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counting()
+    texts = [" ".join(f"w{n}é's" for n in range(500)), "a \x00 b\x00c  d\n\n e", " x\t", "", None]
+    ids, offsets = encoder.encode(texts)
+    assert len(asked) < 20
+    for text, lo, hi in zip(texts, offsets, offsets[1:]):
+        assert ids[lo:hi].tolist() == [*plain.encode(text or "", add_special_tokens=False).ids, 2]
